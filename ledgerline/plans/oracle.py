@@ -1,0 +1,3 @@
+"""DuckDB statements that state what the jobs return (filled below)."""
+
+ORACLE_SQL: dict[str, str] = {}
