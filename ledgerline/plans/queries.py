@@ -354,3 +354,12 @@ def fact_inventory_incremental(spark, raw_dir):
 
     return run_incremental(spark, build, "inventory_id", "last_updated", m.config.runs,
                            os.path.join(root, "target"))
+
+
+# ---- exports -------------------------------------------------------------------
+
+def export_csv_roundtrip(spark, raw_dir):
+    """Export the monthly sales mart as a CSV folder and read it back with its types."""
+    from ledgerline.sources.files import export_csv_roundtrip as roundtrip
+    mart = models(spark, raw_dir).mart_monthly_sales
+    return roundtrip(spark, mart, new_work_dir(spark, "mart_monthly_sales_csv"))
