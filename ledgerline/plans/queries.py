@@ -363,3 +363,40 @@ def export_csv_roundtrip(spark, raw_dir):
     from ledgerline.sources.files import export_csv_roundtrip as roundtrip
     mart = models(spark, raw_dir).mart_monthly_sales
     return roundtrip(spark, mart, new_work_dir(spark, "mart_monthly_sales_csv"))
+
+
+# ---- whole-warehouse refresh -------------------------------------------------------
+
+def refresh_warehouse(spark, raw_dir):
+    from ledgerline.plans.jobs import refresh_warehouse as refresh
+    return refresh(spark, raw_dir, new_work_dir(spark, "warehouse"))
+
+
+# ---- approximate reports ---------------------------------------------------------
+
+def approx_monthly_distinct_customers(spark, raw_dir):
+    from ledgerline.plans import approx
+    return approx.approx_monthly_distinct_customers(models(spark, raw_dir).stg_orders_all)
+
+
+def approx_order_value_quantiles(spark, raw_dir):
+    from ledgerline.plans import approx
+    return approx.approx_order_value_quantiles(models(spark, raw_dir).stg_orders_all)
+
+
+def approx_top_products(spark, raw_dir):
+    from ledgerline.plans import approx
+    return approx.approx_top_products(models(spark, raw_dir).stg_order_items)
+
+
+# ---- learning and forecasting -------------------------------------------------------
+
+def review_rating_model(spark, raw_dir):
+    from ledgerline.plans import ml
+    return ml.review_rating_model(models(spark, raw_dir).stg_reviews)
+
+
+def store_product_demand_forecast(spark, raw_dir):
+    from ledgerline.plans import ml
+    m = models(spark, raw_dir)
+    return ml.demand_forecast(m.stg_orders_all, m.stg_order_items, m.stg_inventory)
