@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ledgerline.operators.latest import latest_per_key
 # review id so the split is stable across runs and partitionings.
 HOLDOUT_BUCKETS = 5
 HASH_FEATURES = 1 << 18
+REG_PARAMS = (0.01, 0.3, 10.0)
 
 
 def holdout_flag(key: F.Column, buckets: int = HOLDOUT_BUCKETS) -> F.Column:
@@ -35,15 +38,23 @@ def review_rating_model(reviews: DataFrame) -> DataFrame:
                 holdout_flag(F.coalesce("review_id", "review_text")).alias("__held"))
     train = labelled.where(~F.col("__held"))
     test = labelled.where(F.col("__held"))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
+                            maxIter=50, elasticNetParam=0.0)
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="review_text", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
                        toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=50, regParam=0.01, elasticNetParam=0.0),
+        lr,
     ])
-    model = pipe.fit(train)
+    # Regularisation is chosen on a validation split of the training reviews:
+    # when the text says little about the rating, the strongest setting wins
+    # and the model falls back towards the class prior instead of fitting noise.
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).build()
+    search = TrainValidationSplit(
+        estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
+    model = search.fit(train).bestModel
     scored = model.transform(test)
     from pyspark.ml.functions import vector_to_array
     probs = vector_to_array("probability")
