@@ -20,9 +20,7 @@ from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import checks as chk
 from ledgerline.plans import dimensions as dims
 from ledgerline.plans import facts, marts, monitoring
-from ledgerline.plans.incremental import (
-    SALES_CURSOR_FLOOR, frozen, run_incremental, visible_before,
-)
+from ledgerline.plans.incremental import frozen, run_incremental, visible_before
 from ledgerline.plans.models import RetailModels
 from ledgerline.plans.snapshots import run_snapshots
 from ledgerline.plans import staging
@@ -263,8 +261,23 @@ def raw_quality_suite(spark, raw_dir):
     return chk.raw_quality_suite(_raw_map(models(spark, raw_dir)))
 
 
+def materialize(spark, m: RetailModels, names: list[str]) -> RetailModels:
+    """Write the named models once; later reads of ``m`` use the stored tables.
+
+    Suites that read the same models in many branches then scan stored
+    tables instead of recomputing histories and facts in every branch.
+    """
+    root = new_work_dir(spark, "models")
+    for name in names:
+        setattr(m, name, publish(spark, getattr(m, name), os.path.join(root, name)))
+    return m
+
+
 def model_test_suite(spark, raw_dir):
-    return _stored(spark, chk.model_test_suite(models(spark, raw_dir)), "model_test_suite")
+    m = materialize(spark, models(spark, raw_dir),
+                    ["dim_customer", "dim_product", "dim_employee", "fact_sales",
+                     "fact_inventory", "mart_monthly_sales"])
+    return _stored(spark, chk.model_test_suite(m), "model_test_suite")
 
 
 def audit_validation_log(spark, raw_dir, run_dates=None):
@@ -300,7 +313,8 @@ def sources_ready(spark, raw_dir):
 
 
 def reconciliation_report(spark, raw_dir):
-    return monitoring.reconciliation_report(models(spark, raw_dir))
+    m = materialize(spark, models(spark, raw_dir), ["dim_customer", "dim_product"])
+    return monitoring.reconciliation_report(m)
 
 
 def late_arrivals_report(spark, raw_dir):
@@ -317,18 +331,12 @@ def _final_dims(spark, m: RetailModels, root: str):
 
 
 def fact_sales_incremental(spark, raw_dir):
+    from ledgerline.plans.incremental import run_sales_incremental
     m = models(spark, raw_dir)
     root = new_work_dir(spark, "fact_sales_incremental")
-    cust, prod, store = _final_dims(spark, m, root)
-    orders, items = m.raw.orders, m.raw.order_items
-
-    def build(t):
-        return facts.fact_sales(
-            staging.stg_orders(visible_before(orders, t), m.config.order_cutoff),
-            staging.stg_order_items(visible_before(items, t)), cust, prod, store)
-
-    return run_incremental(spark, build, "order_item_id", "_synced_at", m.config.runs,
-                           os.path.join(root, "target"), floor=SALES_CURSOR_FLOOR)
+    dims_ = _final_dims(spark, m, root)
+    return run_sales_incremental(spark, m.raw.orders, m.raw.order_items, m.config.order_cutoff,
+                                 dims_, m.config.runs, os.path.join(root, "target"))
 
 
 def fact_payments_incremental(spark, raw_dir):
