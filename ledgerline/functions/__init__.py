@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t"
 # Text that a NULL becomes in ``null_handler``.
 UNKNOWN = "UNKNOWN"
-# Stand-in text hashed for a NULL part of a multi-column surrogate key.
-NULL_KEY_SENTINEL = "_dbt_utils_surrogate_key_null_"
+# Stand-in text hashed for a NULL part of a multi-column surrogate key
+# (single-column keys hash the key text itself).
+NULL_KEY_SENTINEL = "__null__"
 
 
 def col(c: str | Column) -> Column:

@@ -20,7 +20,7 @@ from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import checks as chk
 from ledgerline.plans import dimensions as dims
 from ledgerline.plans import facts, marts, monitoring
-from ledgerline.plans.incremental import frozen, run_incremental, visible_before
+from ledgerline.plans.incremental import frozen, keys_past_mark, run_incremental, visible_before
 from ledgerline.plans.models import RetailModels
 from ledgerline.plans.snapshots import run_snapshots
 from ledgerline.plans import staging
@@ -344,8 +344,9 @@ def fact_payments_incremental(spark, raw_dir):
     root = new_work_dir(spark, "fact_payments_incremental")
     pay = m.stg_payments
 
-    def build(t):
-        return facts.fact_payments(visible_before(pay, t))
+    def build(t, mark):
+        return facts.fact_payments(keys_past_mark(visible_before(pay, t), "payment_id",
+                                                  "payment_date", mark))
 
     return run_incremental(spark, build, "payment_id", "payment_date", m.config.runs,
                            os.path.join(root, "target"))
@@ -357,8 +358,9 @@ def fact_inventory_incremental(spark, raw_dir):
     _, prod, store = _final_dims(spark, m, root)
     inv = m.stg_inventory
 
-    def build(t):
-        return facts.fact_inventory(visible_before(inv, t), store, prod)
+    def build(t, mark):
+        return facts.fact_inventory(keys_past_mark(visible_before(inv, t), "inventory_id",
+                                                   "last_updated", mark), store, prod)
 
     return run_incremental(spark, build, "inventory_id", "last_updated", m.config.runs,
                            os.path.join(root, "target"))
