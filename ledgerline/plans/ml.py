@@ -8,7 +8,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from ledgerline.operators.latest import latest_per_key
 # Share of labelled reviews held out for scoring, chosen by a hash of the
 # review id so the split is stable across runs and partitionings.
 HOLDOUT_BUCKETS = 5
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 REG_PARAMS = (0.01, 0.3, 10.0)
+MAX_ITER = 30
 
 
 def holdout_flag(key: F.Column, buckets: int = HOLDOUT_BUCKETS) -> F.Column:
@@ -36,27 +39,31 @@ def review_rating_model(reviews: DataFrame) -> DataFrame:
     labelled = reviews.where(F.col("rating").isNotNull() & F.col("review_text").isNotNull()) \
         .select("review_id", "product_id", "review_text", F.col("rating").cast("double").alias("label"),
                 holdout_flag(F.coalesce("review_id", "review_text")).alias("__held"))
-    train = labelled.where(~F.col("__held"))
-    test = labelled.where(F.col("__held"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                            maxIter=50, elasticNetParam=0.0)
-    pipe = Pipeline(stages=[
+    featurize = Pipeline(stages=[
         RegexTokenizer(inputCol="review_text", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
                        toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        lr,
     ])
+    train_text = labelled.where(~F.col("__held"))
+    features = featurize.fit(train_text)
+    # The search fits the classifier several times over the same vectors:
+    # compute them once and keep them (spilling to disk if needed).
+    train = features.transform(train_text).select("features", "label").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    test = features.transform(labelled.where(F.col("__held")))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
+                            maxIter=MAX_ITER, elasticNetParam=0.0)
     # Regularisation is chosen on a validation split of the training reviews:
     # when the text says little about the rating, the strongest setting wins
     # and the model falls back towards the class prior instead of fitting noise.
     grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).build()
     search = TrainValidationSplit(
-        estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+        estimator=lr, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
     model = search.fit(train).bestModel
     scored = model.transform(test)
-    from pyspark.ml.functions import vector_to_array
+    train.unpersist()
     probs = vector_to_array("probability")
     return scored.select(
         "review_id", "product_id", F.col("label").cast("bigint").alias("rating"),
