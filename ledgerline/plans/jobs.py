@@ -10,6 +10,7 @@ test report, whose failures are reported but roll nothing back.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,18 @@ def gates_pass(m: RetailModels) -> bool:
 
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str, warehouse: str,
-                      config: RetailConfig | None = None) -> DataFrame:
-    """Refresh every table under ``warehouse``; returns (table_name, row_count) per written table."""
+                      config: RetailConfig | None = None, gated: bool = True,
+                      sync: Callable[[], None] | None = None) -> DataFrame:
+    """Refresh every table under ``warehouse``; returns (table_name, row_count) per written table.
+
+    ``sync`` (for example a ``sync_raw`` call) runs first, so the refresh
+    sees newly landed files; ``gated=False`` skips the recency and
+    freshness gates.
+    """
+    if sync is not None:
+        sync()
     m = RetailModels(spark, raw_dir, config)
-    if not gates_pass(m):
+    if gated and not gates_pass(m):
         return spark.createDataFrame([], REFRESH_SCHEMA)
     counts = []
     for layer in LAYERS:

@@ -57,10 +57,25 @@ def sources_ready(raw: dict[str, DataFrame], cfg: RetailConfig) -> DataFrame:
         F.col("n").cast("int").alias("tables_ready"))
 
 
-def reconciliation_report(models) -> DataFrame:
-    """All eighteen row-count reconciliations, reported together even when some fail."""
+def reconciliation_report(models, source_filters: dict[str, F.Column] | None = None,
+                          require_ready: bool = False) -> DataFrame:
+    """All eighteen row-count reconciliations, reported together even when some fail.
+
+    ``source_filters`` narrows a raw table before it is counted against its
+    staging view (for example the order cutoff, so that staged orders
+    reconcile with the raw orders they should keep). With ``require_ready``
+    the report is empty unless every raw table synced within the readiness
+    window.
+    """
     raw = models.raw
-    pairs = {f"raw_to_stg_{t[4:]}": (raw[t], models.staging_view(f"stg_{t[4:]}"))
+    filters = source_filters or {}
+    if require_ready:
+        ready = sources_ready({t: raw[t] for t in RAW_TABLES}, models.config).first()["ready"]
+        if ready != 1:
+            return models.spark.createDataFrame(
+                [], "check_name string, source_count bigint, target_count bigint, result string")
+    pairs = {f"raw_to_stg_{t[4:]}": (raw[t].where(filters[t]) if t in filters else raw[t],
+                                     models.staging_view(f"stg_{t[4:]}"))
              for t in RAW_TABLES}
     pairs["stg_to_dim_customers"] = (models.stg_customers, current_versions(models.dim_customer))
     pairs["stg_to_dim_products"] = (models.stg_products, current_versions(models.dim_product))

@@ -30,3 +30,20 @@ def version_path(root: str, step: int) -> str:
 def publish_version(spark: SparkSession, df: DataFrame, root: str, step: int) -> DataFrame:
     """Write step ``step`` of an evolving table and return it as stored."""
     return publish(spark, df, version_path(root, step))
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str,
+                root: str | None = None) -> DataFrame:
+    """Publish a model in its layer: a lazy temp view, or a fully replaced table.
+
+    ``kind`` is ``"view"`` (staging: nothing is stored, readers inline the
+    plan) or ``"table"`` (written under ``root/name`` and read back).
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    if kind == "table":
+        if root is None:
+            raise ValueError("a table needs a root folder")
+        return publish(spark, df, os.path.join(root, name))
+    raise ValueError(f"unknown kind {kind!r}")
