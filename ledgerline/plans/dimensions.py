@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import audit_columns, date_lit, null_handler, surrogate_key, to_date, to_decimal
 from ledgerline.operators.history import VALID_FROM, VALID_TO, HistorySpec
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.sources.raw import SYNC_COL
 
 CUSTOMER_HISTORY = HistorySpec(
@@ -81,8 +80,8 @@ def _lookup(df: DataFrame, key: str, value: str, alias_key: str) -> DataFrame:
 def dim_product(snapshot: DataFrame, categories: DataFrame, suppliers: DataFrame,
                 build_time: dt.datetime) -> DataFrame:
     """Every product version with category and supplier names looked up by exact id."""
-    cats = broadcast_if_small(_lookup(categories, "category_id", "category_name", "__cat_id"))
-    sups = broadcast_if_small(_lookup(suppliers, "supplier_id", "supplier_name", "__sup_id"))
+    cats = _lookup(categories, "category_id", "category_name", "__cat_id")
+    sups = _lookup(suppliers, "supplier_id", "supplier_name", "__sup_id")
     joined = (snapshot
               .join(cats, snapshot.category_id == cats["__cat_id"], "left")
               .join(sups, snapshot.supplier_id == sups["__sup_id"], "left"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import amount_format, greatest_strict
 from ledgerline.operators.history import VALID_FROM, VALID_TO, current_versions
-from ledgerline.operators.joins import broadcast_if_small, point_in_time_join
+from ledgerline.operators.joins import point_in_time_join
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.sources.raw import SYNC_COL
 
@@ -37,9 +37,9 @@ def key_lookup(dim: DataFrame, natural: str, sk: str, current_only: bool) -> Dat
 
 
 def store_lookup(dim_store: DataFrame) -> DataFrame:
-    """Store keys; the store dimension is small, broadcast after a size check."""
-    return broadcast_if_small(dim_store.groupBy(F.col("store_id").alias("__store_id"))
-                              .agg(F.max("store_sk").alias("store_sk")))
+    """One store key per store id (adaptive execution broadcasts it once measured small)."""
+    return (dim_store.groupBy(F.col("store_id").alias("__store_id"))
+                     .agg(F.max("store_sk").alias("store_sk")))
 
 
 def fact_sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

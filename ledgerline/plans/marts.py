@@ -5,6 +5,11 @@ groups by a dimension attribute, the fact is first aggregated on the
 surrogate key (map-side combined, so hot customers or products never reach
 one task whole) and only the small aggregate is joined to the dimension.
 Distinct order counts are exact.
+
+Joins carry no broadcast hints except for the calendar, whose size is fixed
+by its day count: adaptive execution measures each side once its shuffle
+stage has run and broadcasts it only below the session's threshold,
+keeping a sort-merge join (with skewed partitions split) otherwise.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.history import current_versions
-from ledgerline.operators.joins import broadcast_if_small, point_in_time_join
+from ledgerline.operators.joins import point_in_time_join
 
 SUM = "decimal(22,2)"
 
@@ -23,7 +28,7 @@ def _sum(c: str) -> F.Column:
 
 
 def _stores(dim_store: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(dim_store.select("store_sk", *cols))
+    return dim_store.select("store_sk", *cols)
 
 
 # ---- marts ---------------------------------------------------------------
@@ -122,7 +127,7 @@ def inventory_status(summary: DataFrame) -> DataFrame:
 def category_sales(sales: DataFrame, dim_product: DataFrame, categories: DataFrame) -> DataFrame:
     """Revenue per staged category name, highest first."""
     per = _per_product(sales, dim_product).where(F.col("category_name").isNotNull())
-    names = broadcast_if_small(categories.select("category_name"))
+    names = categories.select("category_name")
     per = per.join(names, "category_name", "left_semi")
     return (per.groupBy("category_name").agg(F.sum("revenue").cast(SUM).alias("revenue"))
                .orderBy(F.col("revenue").desc_nulls_first(), "category_name"))

@@ -9,12 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job of the library is designed for: adaptive execution
-# (runtime broadcast conversion, partition coalescing, skew-join splitting)
+# (size-checked runtime broadcast conversion, partition coalescing,
+# skew-join splitting)
 # and a UTC session clock, because all timestamps are UTC without a zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join side is broadcast only when its measured size is below this;
+    # larger sides stay sort-merge joins.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
