@@ -8,13 +8,23 @@ batch exactly once, so a rerun loads only new files and never a file twice.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.sources.raw import SYNC_COL
 
 
 def sync_raw(spark: SparkSession, landing: str, schema: str, table_path: str,
-             checkpoint: str, fmt: str = "parquet") -> None:
-    """Append every new file under ``landing`` to the table at ``table_path``."""
+             checkpoint: str, fmt: str = "parquet", stamp: bool = False) -> None:
+    """Append every new file under ``landing`` to the table at ``table_path``.
+
+    Files that already carry ``_synced_at`` keep it. With ``stamp``, files
+    that lack it get the time of the micro-batch that loads them (UTC,
+    without zone), so each row is stamped exactly once, when it arrives.
+    """
     stream = (spark.readStream.format(fmt).schema(schema)
               .option("recursiveFileLookup", "true").load(landing))
+    if stamp:
+        stream = stream.withColumn(SYNC_COL, F.current_timestamp().cast("timestamp_ntz"))
     q = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(table_path))
     q.awaitTermination()

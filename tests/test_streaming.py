@@ -68,3 +68,11 @@ def test_sales_stream_equals_batch_fact(spark, tmp_dir):
         out = run_sales_stream(spark, os_, is_, dims["dim_customer"], dims["dim_product"],
                                dims["dim_store"], m.config.order_cutoff, f"{tmp_dir}/state", ckpt)
     assert same_rows(rows_of(out), rows_of(m.fact_sales))
+
+
+def test_sync_stamps_rows_without_a_stamp(spark, tmp_dir):
+    landing, table, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/table", f"{tmp_dir}/ckpt"
+    spark.createDataFrame([("O1",), ("O2",)], "order_id string").write.parquet(f"{landing}/r1")
+    sync_raw(spark, landing, "order_id string", table, ckpt, stamp=True)
+    rows = spark.read.parquet(table).collect()
+    assert len(rows) == 2 and all(r._synced_at is not None for r in rows)
