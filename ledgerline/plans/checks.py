@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions import ts_lit
 from ledgerline.operators.history import current_versions
 from ledgerline.operators.quality import (
-    below_zero, count_report, duplicate_values, fused_counts, not_null_violations,
-    relationship_violations, summary, union_all,
+    below_zero, count_report, duplicate_values, fused_counts, relationship_violations,
+    summary, union_all,
 )
 from ledgerline.functions import to_bigint
 from ledgerline.sources.raw import RAW_TABLES, raw_key

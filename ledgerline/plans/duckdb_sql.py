@@ -432,6 +432,35 @@ UNION ALL SELECT 'mart_inventory_summary_not_empty', (SELECT count(*) FROM mart_
                               "fact_sales", "fact_inventory", "mart_inventory_summary"])
 
 
+_cte("export_csv_roundtrip", "SELECT * FROM mart_monthly_sales", ["mart_monthly_sales"])
+_cte("audit_validation_log", """SELECT 'dim_customer' AS table_name, 'null_check' AS check_name,
+  CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS result, CAST(n AS BIGINT) AS failed_records, run_date
+FROM (SELECT count(*) FILTER (WHERE customer_id IS NULL) AS n FROM dim_customer),
+     (VALUES (TIMESTAMP '2026-01-15'), (TIMESTAMP '2026-01-16')) AS d(run_date)
+UNION ALL
+SELECT 'stg_orders', 'duplicate_check', CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END,
+  CAST(n AS BIGINT), run_date
+FROM (SELECT count(*) AS n FROM (SELECT order_id FROM stg_orders GROUP BY order_id
+                                 HAVING count(*) > 1)),
+     (VALUES (TIMESTAMP '2026-01-15'), (TIMESTAMP '2026-01-16')) AS d(run_date)""",
+     ["dim_customer", "stg_orders"])
+_checks5 = [("fact_sales", "check_sales_positive"), ("fact_inventory", "check_inventory_stock"),
+            ("dim_customer", "check_customer_email"), ("fact_sales", "check_duplicate_order_items"),
+            ("fact_sales", "check_revenue")]
+_cte("check_summaries", "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS check_name, CASE WHEN count(*) = 0 THEN 'PASS' "
+    f"ELSE 'FAIL' END AS result, CAST(count(*) AS BIGINT) AS failed_records FROM {c}"
+    for t, c in _checks5), [c for _, c in _checks5])
+_REFRESHED = ["customer_snapshot", "product_snapshot", "employee_snapshot", "dim_store",
+              "dim_supplier", "dim_category", "dim_date", "dim_customer", "dim_product",
+              "dim_employee", "fact_sales", "fact_inventory", "fact_payments", "fact_reviews",
+              "mart_monthly_sales", "mart_customer_lifetime_value", "mart_top_products",
+              "mart_store_performance", "mart_payment_analysis", "mart_inventory_summary"]
+_cte("refresh_warehouse", "\nUNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {n}"
+    for n in _REFRESHED), _REFRESHED)
+
+
 def _closure(name: str, seen: list[str]) -> None:
     for d in DEPS.get(name, []):
         _closure(d, seen)
@@ -466,5 +495,6 @@ STATEMENTS: dict[str, str] = {
         "check_revenue", "staging_key_checks", "staging_foreign_key_checks",
         "raw_quality_suite", "table_freshness", "source_freshness", "sources_ready",
         "recent_rows_gate", "late_arrivals_report", "reconciliation_report",
+        "export_csv_roundtrip", "audit_validation_log", "check_summaries", "refresh_warehouse",
     ]
 }

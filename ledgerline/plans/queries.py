@@ -9,9 +9,10 @@ table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import RetailConfig
@@ -19,12 +20,15 @@ from ledgerline.operators.history import VALID_FROM, version_as_of
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import checks as chk
 from ledgerline.plans import dimensions as dims
-from ledgerline.plans import facts, marts, monitoring
-from ledgerline.plans.incremental import frozen, keys_past_mark, run_incremental, visible_before
+from ledgerline.plans import approx, facts, jobs, marts, ml, monitoring
+from ledgerline.plans.incremental import (
+    frozen, keys_past_mark, run_incremental, run_sales_incremental, visible_before,
+)
 from ledgerline.plans.models import RetailModels
 from ledgerline.plans.snapshots import run_snapshots
-from ledgerline.plans import staging
 from ledgerline.session import new_work_dir
+from ledgerline.operators.quality import union_all
+from ledgerline.sources import files
 from ledgerline.sources.raw import RAW_TABLES
 from ledgerline.sources.tables import publish
 
@@ -78,7 +82,6 @@ def employee_snapshot(spark, raw_dir):
 
 
 def customer_version_as_of(spark, raw_dir, at=None):
-    import datetime as dt
     at = at or dt.datetime(2025, 7, 1)
     hist = models(spark, raw_dir).customer_snapshot
     return version_as_of(hist, at).select("customer_id", "customer_name", "email", "phone",
@@ -86,7 +89,6 @@ def customer_version_as_of(spark, raw_dir, at=None):
 
 
 def product_price_history(spark, raw_dir):
-    from pyspark.sql import Window
     hist = models(spark, raw_dir).product_snapshot
     w = Window.partitionBy("product_id").orderBy(VALID_FROM)
     prev = hist.select("product_id", VALID_FROM, "selling_price",
@@ -242,7 +244,6 @@ def check_revenue(spark, raw_dir): return _check(spark, raw_dir, "check_revenue"
 
 def check_summaries(spark, raw_dir):
     """Summary rows (table_name, check_name, result, failed_records) of the five checks."""
-    from ledgerline.operators.quality import union_all
     m = models(spark, raw_dir)
     return union_all([chk.check_summary(n, m) for n in chk.MODEL_CHECKS])
 
@@ -282,7 +283,6 @@ def model_test_suite(spark, raw_dir):
 
 def audit_validation_log(spark, raw_dir, run_dates=None):
     """Two audit runs appended to an audit table that starts empty."""
-    import datetime as dt
     m = models(spark, raw_dir)
     path = os.path.join(new_work_dir(spark, "audit"), "audit_log")
     for d in run_dates or (dt.datetime(2026, 1, 15), dt.datetime(2026, 1, 16)):
@@ -331,7 +331,6 @@ def _final_dims(spark, m: RetailModels, root: str):
 
 
 def fact_sales_incremental(spark, raw_dir):
-    from ledgerline.plans.incremental import run_sales_incremental
     m = models(spark, raw_dir)
     root = new_work_dir(spark, "fact_sales_incremental")
     dims_ = _final_dims(spark, m, root)
@@ -370,43 +369,36 @@ def fact_inventory_incremental(spark, raw_dir):
 
 def export_csv_roundtrip(spark, raw_dir):
     """Export the monthly sales mart as a CSV folder and read it back with its types."""
-    from ledgerline.sources.files import export_csv_roundtrip as roundtrip
     mart = models(spark, raw_dir).mart_monthly_sales
-    return roundtrip(spark, mart, new_work_dir(spark, "mart_monthly_sales_csv"))
+    return files.export_csv_roundtrip(spark, mart, new_work_dir(spark, "mart_monthly_sales_csv"))
 
 
 # ---- whole-warehouse refresh -------------------------------------------------------
 
 def refresh_warehouse(spark, raw_dir):
-    from ledgerline.plans.jobs import refresh_warehouse as refresh
-    return refresh(spark, raw_dir, new_work_dir(spark, "warehouse"))
+    return jobs.refresh_warehouse(spark, raw_dir, new_work_dir(spark, "warehouse"))
 
 
 # ---- approximate reports ---------------------------------------------------------
 
 def approx_monthly_distinct_customers(spark, raw_dir):
-    from ledgerline.plans import approx
     return approx.approx_monthly_distinct_customers(models(spark, raw_dir).stg_orders_all)
 
 
 def approx_order_value_quantiles(spark, raw_dir):
-    from ledgerline.plans import approx
     return approx.approx_order_value_quantiles(models(spark, raw_dir).stg_orders_all)
 
 
 def approx_top_products(spark, raw_dir):
-    from ledgerline.plans import approx
     return approx.approx_top_products(models(spark, raw_dir).stg_order_items)
 
 
 # ---- learning and forecasting -------------------------------------------------------
 
 def review_rating_model(spark, raw_dir):
-    from ledgerline.plans import ml
     return ml.review_rating_model(models(spark, raw_dir).stg_reviews)
 
 
 def store_product_demand_forecast(spark, raw_dir):
-    from ledgerline.plans import ml
     m = models(spark, raw_dir)
     return ml.demand_forecast(m.stg_orders_all, m.stg_order_items, m.stg_inventory)

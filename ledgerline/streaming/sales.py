@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import facts, staging
-from ledgerline.sources.raw import SYNC_COL
 from ledgerline.streaming.state import read_before, read_latest, write_version
 
 ORDER_STATE = ("order_id string, customer_id string, store_id string, order_date date, "
