@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import facts, staging
-from ledgerline.streaming.state import read_before, read_latest, write_version
+from ledgerline.streaming.state import read_before, read_latest, version_dir, write_version
 
 ORDER_STATE = ("order_id string, customer_id string, store_id string, order_date date, "
                "order_status string, total_amount decimal(12,2), _synced_at timestamp_ntz")
@@ -68,8 +68,8 @@ def run_sales_stream(spark: SparkSession, orders_stream: DataFrame, items_stream
         cur_i = latest_per_key(new_i if old_i is None else old_i.unionByName(new_i), "order_item_id")
         write_version(cur_o, order_root, batch_id)
         write_version(cur_i, item_root, batch_id)
-        cur_o = spark.read.schema(ORDER_STATE).parquet(f"{order_root}/b{batch_id:010d}")
-        cur_i = spark.read.schema(ITEM_STATE).parquet(f"{item_root}/b{batch_id:010d}")
+        cur_o = spark.read.schema(ORDER_STATE).parquet(version_dir(order_root, batch_id))
+        cur_i = spark.read.schema(ITEM_STATE).parquet(version_dir(item_root, batch_id))
 
         touched_orders = new_o.select("order_id").unionByName(new_i.select("order_id")).distinct()
         lines = (cur_i.join(touched_orders, "order_id", "left_semi")

@@ -1,8 +1,10 @@
 """Versioned keyed state for ``foreachBatch`` sinks.
 
-Batch ``n`` reads the newest complete version written by an earlier batch
-and writes version ``n``. Replaying batch ``n`` therefore reads the same
-base and overwrites the same folder, which makes every upsert idempotent.
+Batch ``n`` reads the newest version committed by an earlier batch and
+writes version ``n``, then records ``n`` in a small commit table. Replaying
+batch ``n`` therefore reads the same base and overwrites the same folder,
+which makes every upsert idempotent. All reads, writes and the commit
+lookup go through Spark, so the folders can live on any shared filesystem.
 """
 
 from __future__ import annotations
@@ -10,42 +12,43 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-
-def _versions(root: str) -> list[int]:
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if not os.path.isdir(local):
-        return []
-    out = []
-    for name in os.listdir(local):
-        if name.startswith("b") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            out.append(int(name[1:]))
-    return sorted(out)
+COMMITS = "commits"
 
 
 def version_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"b{batch_id:010d}")
 
 
-def read_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The newest complete version written by a batch before ``batch_id``, or None."""
-    earlier = [v for v in _versions(root) if v < batch_id]
-    if not earlier:
-        return None
+def _last_commit(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     try:
-        return spark.read.schema(schema).parquet(version_dir(root, earlier[-1]))
+        commits = spark.read.schema("batch_id bigint").parquet(os.path.join(root, COMMITS))
     except AnalysisException:
         return None
+    if before is not None:
+        commits = commits.where(F.col("batch_id") < before)
+    return commits.agg(F.max("batch_id")).first()[0]
+
+
+def read_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
+    """The newest version committed by a batch before ``batch_id``, or None."""
+    last = _last_commit(spark, root, before=batch_id)
+    return None if last is None else spark.read.schema(schema).parquet(version_dir(root, last))
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest complete version (an empty table when there is none)."""
-    vs = _versions(root)
-    if not vs:
+    """The newest committed version (an empty table when there is none)."""
+    last = _last_commit(spark, root)
+    if last is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_dir(root, vs[-1]))
+    return spark.read.schema(schema).parquet(version_dir(root, last))
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write version ``batch_id``, then record it as committed."""
     df.write.mode("overwrite").parquet(version_dir(root, batch_id))
+    spark = df.sparkSession
+    (spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1)
+          .write.mode("append").parquet(os.path.join(root, COMMITS)))

@@ -76,3 +76,19 @@ def test_sync_stamps_rows_without_a_stamp(spark, tmp_dir):
     sync_raw(spark, landing, "order_id string", table, ckpt, stamp=True)
     rows = spark.read.parquet(table).collect()
     assert len(rows) == 2 and all(r._synced_at is not None for r in rows)
+
+
+def test_replayed_batch_rewrites_the_same_version(spark, tmp_dir):
+    from ledgerline.operators.incremental import merge_upsert
+    from ledgerline.streaming.state import read_before, read_latest, write_version
+    schema = "k string, v int"
+    root = f"{tmp_dir}/state"
+
+    def apply(rows, batch_id):
+        base = read_before(spark, root, batch_id, schema)
+        write_version(merge_upsert(base, spark.createDataFrame(rows, schema), "k"), root, batch_id)
+
+    apply([("a", 1), ("b", 1)], 0)
+    apply([("b", 2)], 1)
+    apply([("b", 2)], 1)          # replay after a failure before the commit was seen
+    assert sorted(tuple(r) for r in read_latest(spark, root, schema).collect()) == [("a", 1), ("b", 2)]
