@@ -47,14 +47,6 @@ class HistorySpec:
         return [*self.columns, VALID_FROM, VALID_TO]
 
 
-def empty_history(source: DataFrame, spec: HistorySpec) -> DataFrame:
-    return source.select(
-        *spec.columns,
-        F.lit(None).cast("timestamp_ntz").alias(VALID_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-    ).limit(0)
-
-
 def scd2_merge(history: DataFrame | None, source: DataFrame, spec: HistorySpec,
                run_time: dt.datetime) -> DataFrame:
     """Apply one run at ``run_time`` to ``history``.
@@ -67,7 +59,9 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, spec: HistorySpec,
     t = ts_lit(run_time)
     src = source.where(F.col(spec.key).isNotNull()).select(*spec.columns)
     if history is None:
-        history = empty_history(src, spec)
+        # First run: every source key opens a version.
+        return src.select(*spec.columns, t.alias(VALID_FROM),
+                          F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
     closed = history.where(F.col(VALID_TO).isNotNull()).select(*spec.output_columns)
     open_ = history.where(F.col(VALID_TO).isNull())
 
