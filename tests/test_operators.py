@@ -111,3 +111,19 @@ def test_broadcast_only_within_bound(spark, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
+
+
+def test_latest_image_combines_before_the_shuffle(spark, capsys):
+    """A key holding a third of the rows is reduced per partition before it is shuffled."""
+    from ledgerline.operators.latest import latest_per_key
+    rows = spark.range(3000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'hot' ELSE CAST(id AS STRING) END AS k",
+        "CAST(id AS STRING) AS v", "TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) AS _synced_at")
+    out = latest_per_key(rows, "k")
+    out.explain(mode="simple")
+    plan = capsys.readouterr().out
+    # The physical plan prints top-down: the partial aggregate sits below the
+    # exchange, i.e. it runs on each input partition before the shuffle.
+    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning")
+    got = {r.k: r.v for r in out.collect()}
+    assert got["hot"] == "2997" and len(got) == 2001
