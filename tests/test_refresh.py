@@ -27,3 +27,12 @@ def test_failed_gate_writes_nothing(spark, tmp_dir):
     assert out.count() == 0
     ungated = refresh_warehouse(spark, data_dir("sf0.001"), tmp_dir + "/u", late, gated=False)
     assert ungated.count() == 20
+
+
+def test_consecutive_refreshes_replace_tables(spark, tmp_dir):
+    folder = data_dir("sf0.001")
+    first = sorted(tuple(r) for r in refresh_warehouse(spark, folder, tmp_dir).collect())
+    sales_before = spark.read.parquet(f"{tmp_dir}/fact_sales").count()
+    second = sorted(tuple(r) for r in refresh_warehouse(spark, folder, tmp_dir).collect())
+    assert first == second
+    assert spark.read.parquet(f"{tmp_dir}/fact_sales").count() == sales_before
