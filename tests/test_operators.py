@@ -127,3 +127,21 @@ def test_latest_image_combines_before_the_shuffle(spark, capsys):
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning")
     got = {r.k: r.v for r in out.collect()}
     assert got["hot"] == "2997" and len(got) == 2001
+
+
+def test_table_freshness_grades(spark):
+    cfg = RetailConfig()
+    ages = {"raw_orders": dt.timedelta(minutes=600),
+            "raw_payments": dt.timedelta(minutes=600, seconds=1)}
+    tables = {}
+    for t in RAW_TABLES:
+        stamp = cfg.as_of - ages.get(t, dt.timedelta(minutes=5))
+        tables[t] = spark.createDataFrame([(stamp,)], "_synced_at timestamp_ntz")
+    tables["raw_reviews"] = tables["raw_reviews"].limit(0)
+    got = {r.table_name: (r.status, r.age_minutes) for r in
+           monitoring.table_freshness(tables, cfg).collect()}
+    assert got["raw_orders"] == ("FRESH", 600.0)
+    assert got["raw_payments"][0] == "STALE"
+    assert got["raw_reviews"] == ("FAIL", None)
+    graded = {r.table_name: r.status for r in monitoring.source_freshness(tables, cfg).collect()}
+    assert graded["raw_reviews"] == "error" and graded["raw_orders"] == "pass"
