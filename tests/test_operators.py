@@ -145,3 +145,11 @@ def test_table_freshness_grades(spark):
     assert got["raw_reviews"] == ("FAIL", None)
     graded = {r.table_name: r.status for r in monitoring.source_freshness(tables, cfg).collect()}
     assert graded["raw_reviews"] == "error" and graded["raw_orders"] == "pass"
+
+
+def test_reconciliation_waits_for_ready_sources(spark):
+    m = RetailModels(spark, data_dir("sf0.001"))
+    ready = monitoring.sources_ready({t: m.raw[t] for t in RAW_TABLES}, m.config).first().ready
+    gated = monitoring.reconciliation_report(m, require_ready=True)
+    assert gated.count() == (18 if ready == 1 else 0)
+    assert monitoring.reconciliation_report(m).count() == 18
