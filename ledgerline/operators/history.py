@@ -48,12 +48,14 @@ class HistorySpec:
 
 
 def scd2_merge(history: DataFrame | None, source: DataFrame, spec: HistorySpec,
-               run_time: dt.datetime) -> DataFrame:
+               run_time: dt.datetime, open_only: bool = False) -> DataFrame:
     """Apply one run at ``run_time`` to ``history``.
 
     ``source`` holds one row per key (the state seen by this run). Only the
     open versions take part in the full outer join; closed versions pass
-    through untouched. Each joined row yields one or two output rows through
+    through untouched. With ``open_only`` the caller passes just the open
+    versions (a store that keeps closed versions elsewhere) and gets back
+    the versions this run touched or kept open. Each joined row yields one or two output rows through
     a single ``explode``, so the join result is read once.
     """
     t = ts_lit(run_time)
@@ -62,8 +64,9 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, spec: HistorySpec,
         # First run: every source key opens a version.
         return src.select(*spec.columns, t.alias(VALID_FROM),
                           F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
-    closed = history.where(F.col(VALID_TO).isNotNull()).select(*spec.output_columns)
-    open_ = history.where(F.col(VALID_TO).isNull())
+    closed = None if open_only else history.where(F.col(VALID_TO).isNotNull()).select(
+        *spec.output_columns)
+    open_ = history if open_only else history.where(F.col(VALID_TO).isNull())
 
     o = open_.select(F.col(spec.key).alias("__k"),
                      F.struct(*spec.output_columns).alias("__o"))
@@ -86,7 +89,7 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, spec: HistorySpec,
              .when(changed, F.array(closing, opened))
              .otherwise(F.array(kept)))
     merged = j.select(F.explode(rows).alias("__v")).select("__v.*")
-    return closed.unionByName(merged)
+    return merged if closed is None else closed.unionByName(merged)
 
 
 def visible_images(images: DataFrame, spec: HistorySpec,
