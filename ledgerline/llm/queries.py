@@ -89,7 +89,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the 50-byte passages that an earlier one holds."""
     from ledgerline.llm.passages import remove_repeated
-    return remove_repeated(read(spark, tables_dir, "documents"))
+    return remove_repeated(read(spark, tables_dir, "documents"), digest=True)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
