@@ -8,8 +8,12 @@ fewer and fuller tasks, until a round no longer saves anything.
 from __future__ import annotations
 
 import math
+import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -21,32 +25,55 @@ from ledgerline.llm.common import corpus, slices, stored
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 BIN = f"filled long, finished boolean, members array<struct<{PIECE.replace(' ', ':')}>>".replace(",:", ",")
 CACHED_WORDS = 400_000
+# Byte-level vocabularies write a byte as its Latin-1 sign if that is visible, else as the next sign from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
-class WordEncoder:
-    """Token ids of a text as little-endian 32-bit bytes, with recent words remembered.
+class WordIds(dict):
+    """Token ids of words as little-endian 32-bit bytes; recent words are remembered.
 
-    For tokenizers that drop white space, so that a text's ids are those of its
-    words in turn.
+    For tokenizers that drop white space and case, and keep letters apart from
+    punctuation, so that a text's ids are those of its words in turn.
     """
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        known = self.known
-        for text in texts:
-            words = text.split()
-            new = [w for w in set(words) if w not in known]
-            if new:
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            yield b"".join(map(known.__getitem__, words))
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"       # a task has one core
+        self.tokenizer, self.older = Tokenizer.from_str(tokenizer), {}
+        self.cut = self.tokenizer.model.tokenize
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self) > CACHED_WORDS:                         # words in use come back from the older ones
+            self.older = self.copy()
+            self.clear()
+        if b"<|" not in text:                                # case tells special tokens from text
+            text = text.lower()
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if (ids := self.older.get(word)) is None:
+            text = word.decode()
+            if text.isalpha() and text.islower() and is_normalized("NFC", text):
+                # Letters in lower case are one unit, which needs no further preparation than its byte signs.
+                ids = pack_ids([t.id for t in self.cut(word.decode("latin-1").translate(_SIGNS))])
+            elif word[-1:] in b".," and word[-2:-1].isalpha():
+                ids = self[word[:-1]] + self[word[-1:]]
+            else:
+                ids = pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """One memory of words for all tasks of a worker process."""
+    return WordIds(tokenizer)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, id_col: str = "doc_id",
@@ -56,13 +83,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, id_col: str =
     ``tokenizer`` is the content of a tokenizer file; tasks get it by broadcast.
     A null or empty text is the end id alone.
     """
-    shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), np.array([end_id], "<u4").tobytes()
+    shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), pack_ids([end_id])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        words = word_ids(shared.value)
         for part in slices(batches):
             rows = []
-            for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
+            for doc, ids in zip(part.column("doc_id").to_pylist(), map(words.encode, part.column("text").to_pylist())):
                 ids += end
                 for i, at in enumerate(range(0, len(ids), 4 * size)):
                     piece = ids[at:at + 4 * size]
