@@ -10,8 +10,8 @@ cost nothing, and no group is ever expanded into all its pairs.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from ledgerline.llm.common import corpus, slices, stored
 REGISTERS, BAND = 128, 4
 BASE, RATE, TOP = 1.001, 20.0, 65535        # b, a and q + 1 of a SetSketch with 2-byte registers
 KNOWN_WORDS = 300_000
+BLOCK_SHINGLES = 1_000_000                  # of a block of documents that are compared with each other
 # A true pair is discarded by its sketches with a probability of about exp(-15).
 DOUBT = 15.0
 _MIX = np.random.default_rng(2021).integers(1, 2**63, (3, REGISTERS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -99,20 +100,28 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, size long, digest binary, sketch binary")
 
 
-def links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of candidate pairs ``a, b``, those whose full sets are similar enough."""
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Of candidate pairs ``a, b``, those whose sketches allow the similarity."""
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), ">u2").reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b"))
             good = plausible(a, b, *(batch.column(c).to_numpy() for c in ("size_a", "size_b")), percent / 100)
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
+    def side(name: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(estimate, "a long, b long"), "likely-pairs")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of pairs ``a, b``, those whose full sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, last, first = WordHashes(), None, np.empty(0, np.uint64)
         for batch in batches:
             good = []
-            texts = (batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b"))
-            for a, text_a, text_b in zip(batch.column("a").to_pylist(), *texts):
+            both_texts = (batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b"))
+            for a, text_a, text_b in zip(batch.column("a").to_pylist(), *both_texts):
                 if a != last:
                     last, first = a, hashes.shingles(text_a, width)
                 other = hashes.shingles(text_b, width)
@@ -120,19 +129,46 @@ def links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, perce
                 good.append(100 * both >= percent * (len(first) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return stored(pairs.join(b, "b").join(a, "a").mapInArrow(confirm, "a long, b long"), "links")
+
 
-    likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(estimate, "a long, b long"), "likely-pairs")
-    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "wanted-texts")
-    return stored(likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-                  .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                  .mapInArrow(confirm, "a long, b long"), "links")
+def joining_links(table: pa.Table, width: int, percent: int) -> pa.Table:
+    """Links between the groups of one block of documents, as few as join what belongs together.
+
+    Each document outside the largest group is compared with all others at once,
+    by counting the shingles they share.
+    """
+    hashes = WordHashes()
+    nodes, groups = table.column("node").to_pylist(), table.column("group").to_pylist()
+    sets = [hashes.shingles(x, width) for x in table.column("text").cast(pa.binary()).to_pylist()]
+    sizes = np.array(list(map(len, sets)))
+    _, number = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(number, kind="stable")]
+    count = np.bincount(number)
+    begin, ends = np.cumsum(count) - count, np.cumsum(sizes)
+    joined = {g: g for g in groups}
+
+    def group(i: int) -> int:
+        g = groups[i]
+        while joined[g] != g:
+            joined[g] = g = joined[joined[g]]
+        return g
+
+    largest, found = Counter(groups).most_common(1)[0][0], []
+    for i in (i for i, g in enumerate(groups) if g != largest):
+        own = number[ends[i] - sizes[i]:ends[i]]
+        n = count[own]
+        shared = np.bincount(holders[np.arange(n.sum()) + np.repeat(begin[own] - np.cumsum(n) + n, n)], minlength=len(sets))
+        for j in np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared)).tolist():
+            if (g := group(i)) != (h := group(j)):
+                joined[max(g, h)] = min(g, h)
+                found.append((nodes[i], nodes[j]))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Smallest reachable node of every node that has an edge: ``node, component``.
+    """Smallest reachable node of every node that has an edge, itself included: ``node, component``.
 
     Each step joins the neighbours of a node to its smallest neighbour, first the
     larger ones, then the smaller. Paths shorten fast, and a node with very many
@@ -149,20 +185,22 @@ def components(edges: DataFrame) -> DataFrame:
         edges = stored(nearer.union(low.select("a", F.col("low").alias("b"))).where("a != b").distinct(), "edges")
         now = edges.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))).first()
         if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = edges.select(F.col("b").alias("a"), "b").distinct()
+            return stored(edges.union(roots).toDF("node", "component"), "components")
         state = now
 
 
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
 
-    The search has two rounds. First every candidate is compared with the
-    smallest id in its band's bucket, which settles dense groups with a few
-    comparisons for each document. Then, in buckets whose members still belong to
-    different components, the members outside the first one's component are
-    compared with all of the others. So no link that the bands show is lost,
-    whatever the size of a bucket. A pair at the limit agrees in no band with a
-    probability below 1e-8.
+    The search has two rounds. First every document is compared with the smallest
+    id in each of its buckets, which settles most groups with a few comparisons
+    for each document. Documents that their sketches bring near each other form an
+    area. Where links leave an area in several groups, the second round compares
+    each document outside the largest with all others there, in blocks of bounded
+    size. So no link is lost to the size of a bucket, and none is written that
+    joins nothing. Two texts at the limit agree in no band with a probability
+    below 1e-8.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (smallest id in the group) and ``kept`` (whether it is the document's own).
@@ -180,18 +218,23 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     buckets = stored(members.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1"), "buckets")
     members = stored(members.join(buckets, "key"), "members")
     stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    found = links(stars, nodes, docs, width, percent)
-    groups = components(found)
-
-    own = groups.select(F.col("node"), F.col("component").alias("group"))
-    first = groups.select(F.col("node").alias("first"), F.col("component").alias("first_group"))
-    placed = stored(members.where("n > 2 and node != first").join(own, "node", "left").join(first, "first", "left").select(
-        "key", "node", F.coalesce("group", "node").alias("group"), F.coalesce("first_group", "first").alias("first_group")), "placed")
-    apart = stored(placed.where("group != first_group").select("key", F.col("node").alias("x"), F.col("group").alias("x_group")), "apart")
-    rest = placed.join(apart, "key").where((F.col("group") != F.col("x_group")) & (
-        (F.col("group") == F.col("first_group")) | (F.col("x") < F.col("node"))))
-    more = links(rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct(), nodes, docs, width, percent)
-    groups = stored(components(reduce(DataFrame.union, [groups.select(F.col("node").alias("a"), F.col("component").alias("b")), more])), "groups")
+    near = likely_pairs(stars, nodes, percent)
+    areas = components(near)
+    wanted = areas.select(F.col("node").alias("doc_id"))
+    texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node"), "texts")
+    links = confirmed(near, texts, width, percent)
+    groups = components(links)
+
+    placed = stored(areas.withColumnRenamed("component", "area").join(groups, "node", "left").join(nodes.select("node", "size"), "node")
+                    .select("node", "area", F.coalesce("component", "node").alias("group"), "size"), "placed")
+    parts = F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int")
+    mixed = stored(placed.groupBy("area").agg(parts.alias("parts"), F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+                   .where("n > 2 and low < high").select("area", "parts"), "mixed-areas")
+    part, other = F.pmod(F.xxhash64("node"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    blocks = (placed.join(mixed, "area").withColumn("part", part).withColumn("other", other).join(texts, "node")
+              .select("node", "group", "text", "area", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+    more = stored(blocks.groupBy("area", "x", "y").applyInArrow(lambda t: joining_links(t, width, percent), "a long, b long"), "more-links")
+    groups = components(links.union(more))
 
     sets = stored(nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component")), "sets")
     component = F.coalesce(F.when(F.col("size") > 0, F.col("component")), F.col("doc_id"))

@@ -26,7 +26,7 @@ from ledgerline.llm.language_model import pack_keys, unpack_keys
 LENGTH, GRAM = 50, 20                      # bytes of a passage, and of an anchor in it
 BLOCK_BYTES = 4 << 20
 KEY_BUCKET_BYTES, SORT_BUCKET_BYTES = 24 << 20, 6 << 20      # text behind one task's anchors, and contexts
-SAMPLES = 16                               # leading bytes sampled from each block for the splitters
+SAMPLED_BLOCKS, SAMPLES = 32, 20           # blocks that give splitters, and what they give for each range
 LAST = 2**63 - 1                           # stands for a missing id: later than any other
 _BYTE = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP = [pow(0x9E3779B97F4A7C15, 2**i, 2**64) for i in range(4)]
@@ -34,16 +34,14 @@ OWNER = np.dtype([("context", "<i4"), ("low", "u1"), ("high", "u1"), ("owner", "
 
 
 def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block of texts, with a sample of what suffixes start with."""
+    """One row per block of texts."""
     for part in slices(batches, BLOCK_BYTES):
         texts = part.column("text").to_pylist()
-        raw = b"".join(texts)
-        at = [len(raw) * i // SAMPLES for i in range(SAMPLES)]
         row = {"block": uuid.uuid4().hex, "ids": part.column("doc_id").to_pylist(), "lengths": list(map(len, texts)),
-               "sample": [raw[i:i + GRAM] for i in at], "text": raw}
+               "text": b"".join(texts)}
         yield pa.RecordBatch.from_pylist([row], pa.schema([
             ("block", pa.string()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-            ("sample", pa.list_(pa.binary())), ("text", pa.binary())]))
+            ("text", pa.binary())]))
 
 
 def anchors(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -161,6 +159,18 @@ def send_contexts(splitters: np.ndarray):
     return run
 
 
+def sample_contexts(n: int):
+    """The leading bytes of ``n`` contexts of each block, evenly spaced."""
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        found, answers = [], right.to_pylist()
+        for row in left.to_pylist():
+            block = Block(row)
+            contexts = block.contexts(repeated_anchors(block, [r for r in answers if r["block"] == block.name]), np.empty(0, f"S{GRAM}"))[0]
+            found += [leading(contexts[len(contexts) * i // n]) for i in range(n if contexts else 0)]
+        return pa.table({"leading": pa.array(found, pa.binary())})
+    return run
+
+
 def multikey_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort rows of 8-byte words; returns the order and, for each row in it, the number of its distinct value.
 
@@ -285,8 +295,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Remove each byte covered by a 50-byte string that also starts in a document with a smaller id.
 
     Texts are judged as they came, not by what is left of them, and matches end
-    with their text. Splitters sampled from the corpus divide the contexts by
-    their leading bytes; equal leading bytes fall on the same side, so comparing
+    with their text. Splitters sampled from some blocks' contexts divide all of them
+    by their leading bytes; equal leading bytes fall on the same side, so comparing
     neighbours within a range misses nothing at its boundaries. Equal contexts of
     a block are sent once, so a passage found everywhere fills no task.
 
@@ -296,16 +306,16 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     share an id take nothing from each other; a row without an id comes last.
     """
     rows = corpus(docs, id_col, text_col)
-    blocks, name = stored_by_block(rows.mapInArrow(
-        encode, "block string, ids array<long>, lengths array<long>, sample array<binary>, text binary"), rows.rdd.getNumPartitions())
-    size = blocks.select(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    ranges = max(16, math.ceil(size / SORT_BUCKET_BYTES))
-    sample = sorted(x for (x,) in blocks.select(F.explode("sample")).sample(min(1.0, 2e7 * BLOCK_BYTES / SAMPLES / max(size, 1)), 1).collect())
-    splitters = np.unique(np.array([bytes(sample[len(sample) * i // ranges]) for i in range(1, ranges)] if sample else [], f"S{GRAM}"))
-    texts = blocks.select("block", "ids", "lengths", "text")
-
+    texts, name = stored_by_block(rows.mapInArrow(
+        encode, "block string, ids array<long>, lengths array<long>, text binary"), rows.rdd.getNumPartitions())
+    size = texts.select(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     questions = texts.mapInArrow(ask_anchors(max(16, math.ceil(size / KEY_BUCKET_BYTES))), "block string, bucket int, keys binary, shared binary")
     repeated = stored(questions.groupBy("bucket").applyInArrow(answer_anchors, "block string, bucket int, answer binary"), "repeated")
+    ranges, sampled = max(16, math.ceil(size / SORT_BUCKET_BYTES)), max(1, size // BLOCK_BYTES // SAMPLED_BLOCKS)
+    chosen = F.crc32(F.col("block").cast("binary")) % sampled == 0
+    sample = sorted(x for (x,) in texts.where(chosen).groupBy("block").cogroup(repeated.where(chosen).groupBy("block")).applyInArrow(
+        sample_contexts(math.ceil(SAMPLES * ranges / SAMPLED_BLOCKS)), "leading binary").collect())
+    splitters = np.unique(np.array([bytes(sample[len(sample) * i // ranges]) for i in range(1, ranges)] if sample else [], f"S{GRAM}"))
     contexts = texts.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
         send_contexts(splitters), "block string, bucket int, numbers binary, contexts array<binary>, ids binary")
     owners = stored(contexts.groupBy("bucket").applyInArrow(compare, "block string, bucket int, answer binary"), "owners")
