@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,33 +90,75 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "row", *(f"n_{k}" for k in KINDS), "base_spans", "near"])
 
 
-def disclosing_terms(near: DataFrame, occurrences: DataFrame, min_contexts: int, min_share: float) -> DataFrame:
-    """Terms of which at least ``min_share`` of all occurrences stand beside one identifier.
+def marked(terms: DataFrame) -> np.ndarray | None:
+    """A table of ``BITS`` flags, set at the hashes of some terms; None without any.
 
-    ``bits`` is what the term tells about the identifier: the binary logarithm
-    of how much likelier the identifier is beside the term than anywhere.
+    Its size is the same however many terms there are. Other terms can share a
+    flag, so a join settles which are meant.
+    """
+    hashes = terms.select((F.crc32(F.col("term").cast("binary")) % BITS).cast("int")).distinct().collect()
+    if not hashes:
+        return None
+    flags = np.zeros(BITS, bool)
+    flags[[x for (x,) in hashes]] = True
+    return flags
+
+
+def _terms(text: str, flags: np.ndarray) -> Iterator[tuple[str, int, int]]:
+    for m in _TERM.finditer(text):
+        if flags[zlib.crc32((term := m[0].lower()).encode()) % BITS]:
+            yield term, *m.span()
+
+
+def term_counts(docs: DataFrame, flags: np.ndarray) -> DataFrame:
+    """How often each flagged term occurs in the corpus: ``term, n_term``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = Counter(term for raw in part.column("text").to_pylist() for term, _, _ in _terms(raw.decode(), flags))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["term", "n"])
+
+    return docs.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def term_places(docs: DataFrame, flags: np.ndarray) -> DataFrame:
+    """Where flagged terms stand: ``row, term, start, stop``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = [(row, *place) for row, raw in zip(part.column("row").to_pylist(), part.column("text").to_pylist())
+                     for place in _terms(raw.decode(), flags)]
+            columns = zip(*found) if found else [()] * 4
+            kinds = (pa.int64(), pa.string(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "term", "start", "stop"])
+
+    return docs.mapInArrow(run, "row long, term string, start int, stop int")
+
+
+def disclosing_terms(near: DataFrame, everywhere: DataFrame, min_contexts: int, min_share: float, min_bits: float) -> DataFrame:
+    """Terms that tell whose identifier is near: ``term, bits``.
+
+    ``bits`` is the pointwise mutual information of term and identifier: the
+    binary logarithm of how much likelier the identifier is beside the term than
+    in any place where some identifier stands.
     """
-    everywhere = occurrences.groupBy("term").agg(F.sum(F.size("starts")).alias("n_term"))
     places = near.select("entity", "context").distinct()
-    known = places.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = places.count()
+    known, total = places.groupBy("entity").agg(F.count("*").alias("n_entity")), places.count()
     together = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.countDistinct("context").alias("contexts"))
     share = F.col("n_both") / F.col("n_term")
     return (together.where(F.col("contexts") >= min_contexts).join(everywhere, "term").join(known, "entity")
-            .withColumn("bits", F.log2(share * total / F.col("n_entity"))).where(share >= min_share)
-            .groupBy("term").agg(F.max("bits").alias("bits")))
+            .withColumn("bits", F.log2(share * total / F.col("n_entity")))
+            .where((share >= min_share) & (F.col("bits") >= min_bits)).groupBy("term").agg(F.max("bits").alias("bits")))
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_contexts: int = 5, min_share: float = 0.5) -> DataFrame:
+                   min_contexts: int = 5, min_share: float = 0.5, min_bits: float = 1.0) -> DataFrame:
     """Find what identifies people in every whole text.
 
     Returns one row per input row: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``,
     ``n_phone``, ``base_spans`` (direct identifiers) and ``spans`` (those and
     disclosing terms), each ``kind:start:end`` in code points, joined by commas.
     A term discloses an identifier if it stands beside it in ``min_contexts``
-    different surroundings, so copies of a text prove nothing, and at least
-    ``min_share`` of its occurrences in the corpus do. Null and empty texts have
+    different surroundings, so copies of a text prove nothing, at least
+    ``min_share`` of its occurrences in the corpus do, and it tells ``min_bits``. Null and empty texts have
     no spans.
     """
     rows = corpus(docs, id_col, text_col)
@@ -125,34 +168,16 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         + ", base_spans string, near array<struct<entity:string,context:bigint,term:string>>"), "identifiers")
     near = found.select(F.explode("near").alias("x")).select("x.*")
     likely = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("n")).where(F.col("n") >= min_contexts)
-    # A fixed number of bits marks the candidate terms, however many there are; a join settles which are meant.
-    bits = [x for (x,) in likely.select((F.crc32(F.col("term").cast("binary")) % BITS).cast("int")).distinct().collect()]
-    if not bits:
+    flags, terms = marked(likely), None
+    if flags is not None:
+        terms = stored(disclosing_terms(near, term_counts(numbered, flags), min_contexts, min_share, min_bits), "disclosing")
+        flags = marked(terms)
+    if flags is None:
         return found.select("doc_id", *(f"n_{k}" for k in KINDS), "base_spans", F.col("base_spans").alias("spans"))
-    marked = np.zeros(BITS, bool)
-    marked[bits] = True
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            out: list[tuple[int, str, list[int]]] = []
-            for row, raw in zip(part.column("row").to_pylist(), part.column("text").to_pylist()):
-                places: dict[str, list[int]] = {}
-                for m in _TERM.finditer(raw.decode()):
-                    if marked[zlib.crc32((term := m[0].lower()).encode()) % BITS]:
-                        places.setdefault(term, []).extend(m.span())
-                out += [(row, term, at) for term, at in places.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.string()),
-                 pa.array([x[2] for x in out], pa.list_(pa.int32()))], ["row", "term", "starts"])
-
-    occurrences = stored(numbered.mapInArrow(search, "row long, term string, starts array<int>"), "terms")
-    halves = occurrences.withColumn("starts", F.expr("filter(starts, (x, i) -> i % 2 = 0)"))
-    terms = stored(disclosing_terms(near, halves, min_contexts, min_share), "disclosing")
-    revealed = stored(occurrences.join(terms, "term"), "revealed").distinct()
-    per_text = revealed.groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("places"))
-    pairs = F.expr("transform(filter(sequence(0, size(places) - 1), i -> i % 2 = 0), i -> struct(places[i] as s, places[i + 1] as e))")
-    extra = stored(per_text.select("row", F.array_join(F.transform(F.array_sort(pairs), lambda p: F.concat_ws(
-        ":", F.lit("term"), p["s"].cast("string"), p["e"].cast("string"))), ",").alias("more")), "term-spans")
+    places = stored(term_places(numbered, flags), "term-places").join(terms, "term").groupBy("row").agg(
+        F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("places"))
+    extra = stored(places.select("row", F.array_join(F.transform("places", lambda p: F.concat_ws(
+        ":", F.lit("term"), p["start"].cast("string"), p["stop"].cast("string"))), ",").alias("more")), "term-spans")
     return (found.join(extra, "row", "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), "base_spans",
         F.concat_ws(",", F.when(F.col("base_spans") != "", F.col("base_spans")), "more").alias("spans")))
