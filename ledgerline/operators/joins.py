@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and point-in-time lookups."""
+"""Point-in-time lookups."""
 
 from __future__ import annotations
 
@@ -9,17 +9,6 @@ from pyspark.sql import functions as F
 OPEN_END = "9999-12-31 00:00:00"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking the side has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side keeps no
-    hint, so the planner (and adaptive execution at run time) picks a
-    shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def point_in_time_join(
     left: DataFrame,
     right: DataFrame,

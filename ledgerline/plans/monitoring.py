@@ -40,7 +40,8 @@ def recent_rows_gate(orders_raw: DataFrame, cfg: RetailConfig) -> DataFrame:
     """Rows synced within each recent window; a window with none fails."""
     aggs = [F.count_if(F.col(SYNC_COL) >= ts_lit(cfg.as_of - dt.timedelta(hours=h))).alias(f"w{h}")
             for h in cfg.recent_windows_hours]
-    row = orders_raw.agg(*aggs)
+    longest = ts_lit(cfg.as_of - dt.timedelta(hours=max(cfg.recent_windows_hours)))
+    row = orders_raw.where(F.col(SYNC_COL) >= longest).agg(*aggs)
     stacked = row.select(F.explode(F.array(*[
         F.struct(F.lit(h).cast("int").alias("hours"), F.col(f"w{h}").alias("recent_rows"))
         for h in cfg.recent_windows_hours])).alias("r")).select("r.*")

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from ledgerline.sources.raw import SYNC_COL
 
 
+# A file is new if it has not been loaded, however old its time stamp is.
+ANY_AGE = "36500d"
+
+
 def sync_raw(spark: SparkSession, landing: str, schema: str, table_path: str,
              checkpoint: str, fmt: str = "parquet", stamp: bool = False) -> None:
     """Append every new file under ``landing`` to the table at ``table_path``.
@@ -22,7 +26,7 @@ def sync_raw(spark: SparkSession, landing: str, schema: str, table_path: str,
     without zone), so each row is stamped exactly once, when it arrives.
     """
     stream = (spark.readStream.format(fmt).schema(schema)
-              .option("recursiveFileLookup", "true").load(landing))
+              .option("maxFileAge", ANY_AGE).option("recursiveFileLookup", "true").load(landing))
     if stamp:
         stream = stream.withColumn(SYNC_COL, F.current_timestamp().cast("timestamp_ntz"))
     q = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)

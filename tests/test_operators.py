@@ -97,22 +97,6 @@ def test_model_plans_stay_in_the_jvm(spark, capsys, model):
         assert bad not in plan
 
 
-def test_broadcast_only_within_bound(spark, capsys):
-    from ledgerline.operators.joins import broadcast_if_small
-    big = spark.range(1000)
-    small = spark.range(10)
-    broadcast_if_small(small, 100).join(big, "id").explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        big.join(broadcast_if_small(spark.range(500), 100), "id").explain()
-        assert "BroadcastHashJoin" not in capsys.readouterr().out
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
-
-
 def test_latest_image_combines_before_the_shuffle(spark, capsys):
     """A key holding a third of the rows is reduced per partition before it is shuffled."""
     from ledgerline.operators.latest import latest_per_key

@@ -28,6 +28,9 @@ def test_sync_loads_each_file_once(spark, tmp_dir):
     sync_raw(spark, landing, raw_schema("raw_orders"), table, ckpt)
     sync_raw(spark, landing, raw_schema("raw_orders"), table, ckpt)   # nothing new
     b.write.parquet(f"{landing}/r2")
+    for folder, _, names in os.walk(f"{landing}/r2"):
+        for name in names:
+            os.utime(os.path.join(folder, name), (1e9, 1e9))          # stamped long before the files already loaded
     sync_raw(spark, landing, raw_schema("raw_orders"), table, ckpt)
     assert same_rows(rows_of(spark.read.parquet(table)), rows_of(raw))
 
