@@ -133,8 +133,8 @@ def term_places(docs: DataFrame, flags: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "row long, term string, start int, stop int")
 
 
-def disclosing_terms(near: DataFrame, everywhere: DataFrame, min_contexts: int, min_share: float, min_bits: float) -> DataFrame:
-    """Terms that tell whose identifier is near: ``term, bits``.
+def disclosing_terms(near: DataFrame, entities: DataFrame, everywhere: DataFrame, min_contexts: int, min_share: float, min_bits: float) -> DataFrame:
+    """Terms that tell which of some identifiers is near: ``term, bits``.
 
     ``bits`` is the pointwise mutual information of term and identifier: the
     binary logarithm of how much likelier the identifier is beside the term than
@@ -142,7 +142,7 @@ def disclosing_terms(near: DataFrame, everywhere: DataFrame, min_contexts: int,
     """
     places = near.select("entity", "context").distinct()
     known, total = places.groupBy("entity").agg(F.count("*").alias("n_entity")), places.count()
-    together = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.countDistinct("context").alias("contexts"))
+    together = near.join(entities, "entity", "left_semi").groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.countDistinct("context").alias("contexts"))
     share = F.col("n_both") / F.col("n_term")
     return (together.where(F.col("contexts") >= min_contexts).join(everywhere, "term").join(known, "entity")
             .withColumn("bits", F.log2(share * total / F.col("n_entity")))
@@ -150,15 +150,17 @@ def disclosing_terms(near: DataFrame, everywhere: DataFrame, min_contexts: int,
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_contexts: int = 5, min_share: float = 0.5, min_bits: float = 1.0) -> DataFrame:
+                   min_contexts: int = 5, min_share: float = 0.5, min_bits: float = 1.0,
+                   min_novelty: float = 0.2) -> DataFrame:
     """Find what identifies people in every whole text.
 
     Returns one row per input row: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``,
     ``n_phone``, ``base_spans`` (direct identifiers) and ``spans`` (those and
     disclosing terms), each ``kind:start:end`` in code points, joined by commas.
     A term discloses an identifier if it stands beside it in ``min_contexts``
-    different surroundings, so copies of a text prove nothing, at least
-    ``min_share`` of its occurrences in the corpus do, and it tells ``min_bits``. Null and empty texts have
+    different surroundings, at least
+    ``min_share`` of its occurrences in the corpus do, and it tells ``min_bits``. Surroundings that
+    share all but ``min_novelty`` of their words are copies and prove nothing. Null and empty texts have
     no spans.
     """
     rows = corpus(docs, id_col, text_col)
@@ -167,10 +169,15 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _scan, "doc_id long, row long, " + ", ".join(f"n_{k} long" for k in KINDS)
         + ", base_spans string, near array<struct<entity:string,context:bigint,term:string>>"), "identifiers")
     near = found.select(F.explode("near").alias("x")).select("x.*")
-    likely = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("n")).where(F.col("n") >= min_contexts)
+    # Edited copies of one passage bring an identifier hardly any new company; independent texts do.
+    n, pairs = F.countDistinct("context"), F.countDistinct("context", "term")
+    novelty = (F.countDistinct("term") * n / pairs - 1) / (n - 1)
+    varied = stored(near.groupBy("entity").agg(n.alias("n"), F.when(n > 1, novelty).alias("novelty"))
+                    .where((F.col("n") >= min_contexts) & (F.col("novelty") >= min_novelty)).select("entity"), "varied")
+    likely = near.join(varied, "entity", "left_semi").groupBy("entity", "term").agg(F.countDistinct("context").alias("n")).where(F.col("n") >= min_contexts)
     flags, terms = marked(likely), None
     if flags is not None:
-        terms = stored(disclosing_terms(near, term_counts(numbered, flags), min_contexts, min_share, min_bits), "disclosing")
+        terms = stored(disclosing_terms(near, varied, term_counts(numbered, flags), min_contexts, min_share, min_bits), "disclosing")
         flags = marked(terms)
     if flags is None:
         return found.select("doc_id", *(f"n_{k}" for k in KINDS), "base_spans", F.col("base_spans").alias("spans"))
