@@ -29,12 +29,6 @@ MINUTE = 60e6
 HOUR = 3600e6
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """(name, rows) for each frame, unioned into one plan."""
-    return union_all([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows")
-                      for n, df in tables.items()])
-
-
 def compare_row_counts(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Per check: source and target row counts, PASS when equal.
 

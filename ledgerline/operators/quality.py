@@ -9,6 +9,7 @@ run as one action.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -86,5 +87,67 @@ def fused_counts(df: DataFrame, table_name: str, predicates: dict[str, Column])
                           F.col("failed_records").cast("bigint").alias("failed_records"))
 
 
+def column_counts(df: DataFrame, unique: Sequence[str] = (),
+                  present: Sequence[str] = ()) -> DataFrame:
+    """NULL rows and repeated values of several text columns, from one scan.
+
+    One row per column: ``nulls`` counts its NULL rows, ``repeats`` the distinct
+    values on more than one row. Columns in ``present`` are only checked for
+    NULL: their values are not grouped and their ``repeats`` is NULL. Counts
+    combine before the shuffle, so frequent values cost one row per partition.
+    """
+    columns = [*unique, *(c for c in present if c not in unique)]
+    entries = F.array(*[
+        F.struct(F.lit(i).alias("i"),
+                 (F.col(c).cast("string") if c in unique
+                  else F.when(F.col(c).isNotNull(), F.lit(""))).alias("value"))
+        for i, c in enumerate(columns)])
+    values = (df.select(F.explode(entries).alias("e")).groupBy("e.i", "e.value")
+                .agg(F.count(F.lit(1)).alias("n")))
+    aggs = []
+    for i, c in enumerate(columns):
+        here, null = F.col("i") == i, F.col("value").isNull()
+        aggs.append(F.coalesce(F.sum(F.when(here & null, F.col("n"))), F.lit(0)).alias(f"nulls{i}"))
+        aggs.append(F.count_if(here & ~null & (F.col("n") > 1)).alias(f"repeats{i}"))
+    repeats = [F.col(f"repeats{i}") if c in unique else F.lit(None).cast("bigint")
+               for i, c in enumerate(columns)]
+    # One exploded row set, not one frame per column: each of those would scan again.
+    return values.agg(*aggs).select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"nulls{i}").alias("nulls"),
+                 repeats[i].alias("repeats")) for i, c in enumerate(columns)])).alias("r")).select("r.*")
+
+
+def unmatched_references(tables: dict[str, DataFrame], references: list[tuple[str, str, str]],
+                         keys: dict[str, str]) -> DataFrame:
+    """Rows of each (child, column, parent) reference whose non-NULL value is no parent key.
+
+    Each child is scanned once for all its references and each parent once for
+    all its children. Children's values and parents' keys meet in one grouping
+    by value instead of a join; counts combine before the shuffle, so a hot value
+    costs one row per partition.
+    """
+    children: dict[str, list[int]] = {}
+    for i, (child, _, _) in enumerate(references):
+        children.setdefault(child, []).append(i)
+    values = union_all([
+        tables[child].select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"), F.lit(references[i][2]).alias("parent"),
+                     F.col(references[i][1]).alias("value")) for i in found])).alias("e")).select("e.*")
+        for child, found in children.items()])
+    known = [tables[p].select(F.lit(-1).alias("i"), F.lit(p).alias("parent"),
+                              F.col(keys[p]).alias("value"))
+             for p in dict.fromkeys(parent for _, _, parent in references)]
+    per_value = (union_all([values, *known]).where(F.col("value").isNotNull())
+                 .groupBy("parent", "value")
+                 .agg(F.count_if(F.col("i") == -1).alias("known"),
+                      *[F.count_if(F.col("i") == i).alias(f"c{i}") for i in range(len(references))]))
+    row = per_value.where(F.col("known") == 0).agg(*[
+        F.coalesce(F.sum(f"c{i}"), F.lit(0)).alias(f"c{i}") for i in range(len(references))])
+    return row.select(F.explode(F.array(*[
+        F.struct(F.lit(child).alias("child_table"), F.lit(column).alias("column"),
+                 F.lit(parent).alias("parent_table"), F.col(f"c{i}").alias("failed_records"))
+        for i, (child, column, parent) in enumerate(references)])).alias("r")).select("r.*")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -1,8 +1,8 @@
 """Data-quality suites of the warehouse.
 
-Each suite is one DataFrame: the per-check results are unioned into a
-single plan and computed by a single action. Row-level predicates on the
-same table are fused into one aggregate per table.
+Each suite is one DataFrame, computed by a single action. The key checks of
+a table share one scan, as do all references that leave a table or point at
+it; only the five one-off model checks read their model each.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ts_lit
-from ledgerline.operators.history import current_versions
+from ledgerline.operators.history import VALID_TO, current_versions
 from ledgerline.operators.quality import (
-    below_zero, count_report, duplicate_values, fused_counts, relationship_violations,
-    summary, union_all,
+    below_zero, column_counts, count_report, duplicate_values, fused_counts, pass_fail, summary,
+    union_all, unmatched_references,
 )
 from ledgerline.functions import to_bigint
 from ledgerline.sources.raw import RAW_TABLES, raw_key
+from ledgerline.sources.tables import publish, write_table
 
 # Staging view -> key column.
 STAGING_KEYS: dict[str, str] = {
@@ -49,37 +50,25 @@ STAGING_REFERENCES: list[tuple[str, str, str]] = [
 ]
 
 
-def _distinct_duplicates(df: DataFrame, column: str) -> DataFrame:
-    """One-row frame: number of distinct non-NULL values on more than one row."""
-    return duplicate_values(df, column, ignore_null=True).agg(
-        F.count(F.lit(1)).alias("failed_records"))
-
-
 def key_checks(views: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
     """not_null and unique checks of each view's key (two rows per view)."""
-    frames = []
-    for view, key in keys.items():
-        df = views[view]
-        frames.append(fused_counts(df, view, {"not_null": F.col(key).isNull()}))
-        frames.append(count_report(view, "unique", _distinct_duplicates(df, key)))
-    return union_all(frames)
+    counts = union_all([column_counts(views[view], unique=[key])
+                        .withColumn("table_name", F.lit(view)) for view, key in keys.items()])
+    checks = F.array(
+        F.struct(F.lit("not_null").alias("check_name"), F.col("nulls").alias("failed_records")),
+        F.struct(F.lit("unique").alias("check_name"), F.col("repeats").alias("failed_records")))
+    return counts.select("table_name", F.explode(checks).alias("c")).select(
+        "table_name", "c.check_name", pass_fail(F.col("c.failed_records")).alias("result"),
+        "c.failed_records")
 
 
 def foreign_key_checks(views: dict[str, DataFrame],
                        references: list[tuple[str, str, str]] = STAGING_REFERENCES,
                        keys: dict[str, str] = STAGING_KEYS) -> DataFrame:
     """Per reference, child rows whose non-NULL key matches no parent key."""
-    frames = []
-    for child, column, parent in references:
-        bad = relationship_violations(views[child].select(column), column,
-                                      views[parent], keys[parent])
-        frames.append(
-            bad.agg(F.count(F.lit(1)).alias("failed_records"))
-               .select(F.lit(child).alias("child_table"), F.lit(column).alias("column"),
-                       F.lit(parent).alias("parent_table"),
-                       F.when(F.col("failed_records") == 0, "PASS").otherwise("FAIL").alias("result"),
-                       F.col("failed_records")))
-    return union_all(frames)
+    return unmatched_references(views, references, keys).select(
+        "child_table", "column", "parent_table",
+        pass_fail(F.col("failed_records")).alias("result"), "failed_records")
 
 
 def raw_quality_suite(raw: dict[str, DataFrame]) -> DataFrame:
@@ -136,74 +125,63 @@ def check_summary(name: str, models) -> DataFrame:
     return summary(table, name, fn(getattr(models, table)))
 
 
+def store_report(spark: SparkSession, table: str, check: str, violations: DataFrame,
+                 root: str) -> DataFrame:
+    """Store a check's violating rows and its one-row summary under ``root``; return the rows.
+
+    The violations are computed once; the summary counts the stored rows.
+    """
+    rows = publish(spark, violations, f"{root}/violations")
+    write_table(summary(table, check, rows), f"{root}/summary")
+    return rows
+
+
 def model_test_suite(models) -> DataFrame:
     """The 96 declared tests, one row each: test_name, failures, result."""
-    views = {v: models.staging_view(v) for v in STAGING_KEYS}
-    rows: list[DataFrame] = []
-
-    def add(name: str, failed: DataFrame) -> None:
-        rows.append(failed.select(F.lit(name).alias("test_name"),
-                                  F.col("failed_records").cast("bigint").alias("failures")))
-
-    def not_null(model: str, df: DataFrame, cols: list[str]) -> None:
-        agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            add(f"not_null_{model}_{c}", agg.select(F.col(c).alias("failed_records")))
-
-    def unique(model: str, df: DataFrame, column: str) -> None:
-        add(f"unique_{model}_{column}", _distinct_duplicates(df, column))
-
-    def relationship(model: str, child: DataFrame, column: str, parent: DataFrame, field: str) -> None:
-        bad = relationship_violations(child.select(column), column, parent, field)
-        add(f"relationships_{model}_{column}", bad.agg(F.count(F.lit(1)).alias("failed_records")))
-
-    # staging: keys, references, customer email
-    nn: dict[str, list[str]] = {v: [k] for v, k in STAGING_KEYS.items()}
-    for child, column, _ in STAGING_REFERENCES:
-        nn[child].append(column)
-    nn["stg_customers"].append("email")
-    for view, cols in nn.items():
-        not_null(view, views[view], cols)
-    for view, key in STAGING_KEYS.items():
-        unique(view, views[view], key)
-    for child, column, parent in STAGING_REFERENCES:
-        relationship(child, views[child], column, views[parent], STAGING_KEYS[parent])
-
-    # dimensions other than date: surrogate and natural key, current rows
-    dims = {
-        "dim_customer": (current_versions(models.dim_customer), "customer_sk", "customer_id"),
-        "dim_product": (current_versions(models.dim_product), "product_sk", "product_id"),
-        "dim_employee": (current_versions(models.dim_employee), "employee_sk", "employee_id"),
-        "dim_store": (models.dim_store, "store_sk", "store_id"),
-        "dim_supplier": (models.dim_supplier, "supplier_sk", "supplier_id"),
-        "dim_category": (models.dim_category, "category_sk", "category_id"),
-    }
-    for name, (df, sk, nk) in dims.items():
-        not_null(name, df, [sk, nk])
-        unique(name, df, sk)
-        unique(name, df, nk)
-
-    # sales fact
-    sales = models.fact_sales
-    not_null("fact_sales", sales, ["customer_sk", "store_sk", "product_sk", "order_id",
-                                   "quantity", "line_total"])
-    relationship("fact_sales", sales, "customer_sk", models.dim_customer, "customer_sk")
-    relationship("fact_sales", sales, "product_sk", models.dim_product, "product_sk")
-    relationship("fact_sales", sales, "store_sk", models.dim_store, "store_sk")
-    add("positive_amount_fact_sales_line_total",
-        below_zero(sales, "line_total").agg(F.count(F.lit(1)).alias("failed_records")))
-
-    # monthly sales mart
-    not_null("mart_monthly_sales", models.mart_monthly_sales,
-             ["year", "month", "month_name", "total_sales", "total_orders", "total_quantity"])
-
-    # one-off checks
-    for name, (table, fn) in MODEL_CHECKS.items():
-        add(name, fn(getattr(models, table)).agg(F.count(F.lit(1)).alias("failed_records")))
-
-    out = union_all(rows)
-    return out.select("test_name", "failures",
-                      F.when(F.col("failures") == 0, "PASS").otherwise("FAIL").alias("result"))
+    tables = {v: models.staging_view(v) for v in STAGING_KEYS}
+    unique = {view: [key] for view, key in STAGING_KEYS.items()}
+    present = {child: [c for t, c, _ in STAGING_REFERENCES if t == child] for child in STAGING_KEYS}
+    present["stg_customers"].append("email")
+
+    # Dimensions other than the calendar: surrogate and natural key of the current rows.
+    for name in ("customer", "product", "employee", "store", "supplier", "category"):
+        dim = getattr(models, f"dim_{name}")
+        tables[f"dim_{name}"] = current_versions(dim) if VALID_TO in dim.columns else dim
+        unique[f"dim_{name}"] = [f"{name}_sk", f"{name}_id"]
+
+    tables["fact_sales"] = models.fact_sales
+    present["fact_sales"] = ["customer_sk", "store_sk", "product_sk", "order_id", "quantity",
+                             "line_total"]
+    tables["mart_monthly_sales"] = models.mart_monthly_sales
+    present["mart_monthly_sales"] = ["year", "month", "month_name", "total_sales", "total_orders",
+                                     "total_quantity"]
+
+    def test(prefix: str, table: str, column: str, failures: str) -> F.Column:
+        return F.struct(F.concat(F.lit(prefix), F.col(table), F.lit("_"), F.col(column))
+                         .alias("test_name"), F.col(failures).alias("failures"))
+
+    counts = union_all([column_counts(df, unique.get(name, []), present.get(name, []))
+                        .withColumn("model", F.lit(name)) for name, df in tables.items()])
+    column_tests = counts.select(F.explode(F.array(
+        test("not_null_", "model", "column", "nulls"),
+        test("unique_", "model", "column", "repeats"))).alias("t")).select("t.*").dropna()
+
+    # The sales fact may refer to any version of a dimension row.
+    references = [*STAGING_REFERENCES, *(("fact_sales", f"{d}_sk", f"dim_{d}")
+                                         for d in ("customer", "product", "store"))]
+    parents = {d: getattr(models, d) for d in ("dim_customer", "dim_product", "dim_store")}
+    keys = {**STAGING_KEYS, **{d: f"{d.removeprefix('dim_')}_sk" for d in parents}}
+    reference_tests = unmatched_references({**tables, **parents}, references, keys).select(
+        test("relationships_", "child_table", "column", "failed_records").alias("t")).select("t.*")
+
+    one_off = {"positive_amount_fact_sales_line_total": below_zero(models.fact_sales, "line_total"),
+               **{name: fn(getattr(models, table)) for name, (table, fn) in MODEL_CHECKS.items()}}
+    one_off_tests = [bad.agg(F.count(F.lit(1)).alias("failures"))
+                        .select(F.lit(name).alias("test_name"), "failures")
+                     for name, bad in one_off.items()]
+
+    return union_all([column_tests, reference_tests, *one_off_tests]).select(
+        "test_name", "failures", pass_fail(F.col("failures")).alias("result"))
 
 
 # ---- audit log -------------------------------------------------------------

@@ -179,7 +179,9 @@ _cte("dim_supplier", """SELECT md5(supplier_id) AS supplier_sk, supplier_id, sup
 _cte("dim_category", """SELECT md5(category_id) AS category_sk, category_id, category_name
 FROM stg_categories""", ["stg_categories"])
 _cte("dim_date", """SELECT d AS calendar_date, CAST(year(d) AS INTEGER) AS year,
-  CAST(month(d) AS INTEGER) AS month, strftime(d, '%b') AS month_name
+  CAST(month(d) AS INTEGER) AS month, strftime(d, '%b') AS month_name,
+  CAST(quarter(d) AS INTEGER) AS quarter, CAST(day(d) AS INTEGER) AS day,
+  strftime(d, '%a') AS day_name, CAST(weekofyear(d) AS INTEGER) AS week
 FROM (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31',
   INTERVAL 1 DAY)) AS DATE) AS d)""")
 
@@ -307,6 +309,53 @@ _cte("customers_current_state", """SELECT customer_id, customer_name, gender, do
   WHERE customer_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY _synced_at DESC) = 1)""")
 
+_cte("history_backfill", """SELECT 'customer' AS history, customer_id AS record_id, valid_from,
+  valid_to, * EXCLUDE (customer_id, valid_from, valid_to) FROM customer_snapshot
+UNION ALL BY NAME
+SELECT 'product' AS history, product_id AS record_id, valid_from, valid_to,
+  * EXCLUDE (product_id, valid_from, valid_to) FROM product_snapshot
+UNION ALL BY NAME
+SELECT 'employee' AS history, employee_id AS record_id, valid_from, valid_to,
+  * EXCLUDE (employee_id, valid_from, valid_to) FROM employee_snapshot""",
+     ["customer_snapshot", "product_snapshot", "employee_snapshot"])
+
+# ---- orders, payments, shipments ---------------------------------------------------------
+
+_cte("shipment_delivery_times", """SELECT upper(courier) AS courier,
+  CAST(date_trunc('month', shipment_date) AS DATE) AS month, count(*) AS shipments,
+  count(*) FILTER (delivery_date >= shipment_date) AS delivered,
+  count(*) FILTER (delivery_date < shipment_date) AS flagged,
+  avg(delivery_date - shipment_date) FILTER (delivery_date >= shipment_date) AS avg_days,
+  CAST(median(delivery_date - shipment_date) FILTER (delivery_date >= shipment_date) AS DOUBLE)
+    AS median_days,
+  CAST(max(delivery_date - shipment_date) FILTER (delivery_date >= shipment_date) AS INTEGER)
+    AS max_days
+FROM stg_shipments s
+WHERE NOT EXISTS (SELECT 1 FROM stg_shipments later WHERE later.shipment_id = s.shipment_id
+                  AND later._synced_at > s._synced_at)
+GROUP BY 1, 2""", ["stg_shipments"])
+_cte("order_money_mismatches", f"""SELECT order_id, total_amount, lines_total, paid_amount FROM (
+  SELECT order_id, total_amount FROM ({_latest('stg_orders_all', 'order_id')})) o
+FULL JOIN (SELECT order_id, CAST(sum(line_total) AS DECIMAL(22,2)) AS lines_total
+  FROM ({_latest('stg_order_items', 'order_item_id')}) GROUP BY order_id) USING (order_id)
+FULL JOIN (SELECT order_id, CAST(sum(amount) FILTER (payment_status = 'COMPLETED')
+    AS DECIMAL(22,2)) AS paid_amount
+  FROM ({_latest('stg_payments', 'payment_id')}) GROUP BY order_id) USING (order_id)
+WHERE order_id IS NOT NULL AND (total_amount IS NULL OR lines_total IS DISTINCT FROM total_amount
+  OR paid_amount <> total_amount)""", ["stg_orders_all", "stg_order_items", "stg_payments"])
+_cte("related_products", f"""SELECT product_id, CAST(rank AS INTEGER) AS rank, other_product_id,
+  orders, orders / n AS share FROM (
+  SELECT a.product_id, b.product_id AS other_product_id, count(DISTINCT a.order_id) AS orders,
+    row_number() OVER (PARTITION BY a.product_id
+                       ORDER BY count(DISTINCT a.order_id) DESC, b.product_id) AS rank
+  FROM ({_latest('stg_order_items', 'order_item_id')}) a
+  JOIN ({_latest('stg_order_items', 'order_item_id')}) b
+    ON a.order_id = b.order_id AND a.product_id <> b.product_id
+  GROUP BY a.product_id, b.product_id)
+JOIN (SELECT product_id, count(DISTINCT order_id) AS n
+  FROM ({_latest('stg_order_items', 'order_item_id')}) GROUP BY product_id) USING (product_id)
+WHERE rank <= 5""", ["stg_order_items"])
+
 # ---- checks ---------------------------------------------------------------------------
 
 _cte("check_sales_positive", "SELECT order_item_id, order_id, line_total FROM fact_sales "
@@ -495,6 +544,7 @@ STATEMENTS: dict[str, str] = {
         "check_revenue", "staging_key_checks", "staging_foreign_key_checks",
         "raw_quality_suite", "table_freshness", "source_freshness", "sources_ready",
         "recent_rows_gate", "late_arrivals_report", "reconciliation_report",
-        "export_csv_roundtrip", "audit_validation_log", "check_summaries", "refresh_warehouse",
+        "dim_date", "history_backfill", "shipment_delivery_times", "order_money_mismatches",
+        "related_products", "export_csv_roundtrip", "audit_validation_log", "check_summaries", "refresh_warehouse",
     ]
 }

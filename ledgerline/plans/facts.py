@@ -26,14 +26,14 @@ FACT_PAYMENTS_COLUMNS = ["payment_id", "order_id", "payment_method", "payment_st
                          "payment_date"]
 
 
-def key_lookup(dim: DataFrame, natural: str, sk: str, current_only: bool) -> DataFrame:
-    """(natural key, surrogate key) pairs with one row per natural key.
+def key_lookup(dim: DataFrame, natural: str, sk: str) -> DataFrame:
+    """(natural key, surrogate key) pairs of a history.
 
     A history has exactly one current version per key, so the current rows
-    need no deduplication (and no extra shuffle).
+    need no deduplication. A grouping here would also keep Spark from
+    splitting the rows of a hot key across tasks.
     """
-    rows = current_versions(dim) if current_only else dim.dropDuplicates([natural])
-    return rows.select(F.col(natural).alias(f"__{natural}"), F.col(sk))
+    return current_versions(dim).select(F.col(natural).alias(f"__{natural}"), F.col(sk))
 
 
 def store_lookup(dim_store: DataFrame) -> DataFrame:
@@ -42,30 +42,15 @@ def store_lookup(dim_store: DataFrame) -> DataFrame:
                      .agg(F.max("store_sk").alias("store_sk")))
 
 
-def fact_sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Current order lines joined to their current orders (inner)."""
-    o = latest_per_key(orders, "order_id").select(
-        "order_id", "customer_id", "store_id", "order_date", "order_status",
-        F.col(SYNC_COL).alias("__order_synced"))
-    i = latest_per_key(items, "order_item_id").select(
-        "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount",
-        "line_total", F.col(SYNC_COL).alias("__item_synced"))
-    return i.join(o, "order_id", "inner")
-
-
-def fact_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
-               dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """One row per current order line of staged (cut-off) orders, with dimension keys."""
-    lines = fact_sales_lines(orders, items)
-    cust = key_lookup(dim_customer, "customer_id", "customer_sk", current_only=True)
-    prod = key_lookup(dim_product, "product_id", "product_sk", current_only=True)
-    store = store_lookup(dim_store)
-    joined = (lines
-              .join(cust, lines.customer_id == cust["__customer_id"], "left")
-              .join(prod, lines.product_id == prod["__product_id"], "left")
-              .join(store, lines.store_id == store["__store_id"], "left"))
-    return joined.select(
-        "order_item_id", "order_id", "customer_sk", "store_sk", "product_sk", "order_date",
+def sales_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Current order lines with their current orders: the sales fact before its dimension keys."""
+    o = latest_per_key(orders.select("order_id", "customer_id", "store_id", "order_date",
+                                     "order_status", SYNC_COL), "order_id")
+    i = latest_per_key(items, "order_item_id")
+    o = o.withColumnRenamed(SYNC_COL, "__order_synced")
+    i = i.withColumnRenamed(SYNC_COL, "__item_synced")
+    return i.join(o, "order_id", "inner").select(
+        "order_item_id", "order_id", "customer_id", "store_id", "product_id", "order_date",
         "quantity",
         amount_format("unit_price").cast("decimal(12,2)").alias("unit_price"),
         "discount",
@@ -74,13 +59,37 @@ def fact_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
         greatest_strict("__order_synced", "__item_synced").alias(SYNC_COL))
 
 
+def with_keys(rows: DataFrame, dim_customer: DataFrame | None = None,
+              dim_product: DataFrame | None = None,
+              dim_store: DataFrame | None = None) -> DataFrame:
+    """Add the surrogate keys of the given dimensions, NULL where no current row matches.
+
+    A report passes only the dimensions it groups by; the others cost no join.
+    Histories should be stored tables: Spark splits a hot key's rows only if
+    neither side of the join comes straight out of a window.
+    """
+    lookups = {}
+    if dim_customer is not None:
+        lookups["customer_id"] = key_lookup(dim_customer, "customer_id", "customer_sk")
+    if dim_product is not None:
+        lookups["product_id"] = key_lookup(dim_product, "product_id", "product_sk")
+    if dim_store is not None:
+        lookups["store_id"] = store_lookup(dim_store)
+    for natural, keys in lookups.items():
+        rows = rows.join(keys, F.col(natural) == F.col(f"__{natural}"), "left").drop(f"__{natural}")
+    return rows
+
+
+def fact_sales(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
+               dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """One row per current order line of staged (cut-off) orders, with dimension keys."""
+    return with_keys(sales_lines(orders, items), dim_customer, dim_product,
+                     dim_store).select(*FACT_SALES_COLUMNS)
+
+
 def fact_inventory(inventory: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
-    cur = latest_per_key(inventory, "inventory_id")
-    prod = key_lookup(dim_product, "product_id", "product_sk", current_only=True)
-    store = store_lookup(dim_store)
-    joined = (cur.join(store, cur.store_id == store["__store_id"], "left")
-                 .join(prod, cur.product_id == prod["__product_id"], "left"))
-    return joined.select(*FACT_INVENTORY_COLUMNS)
+    return with_keys(latest_per_key(inventory, "inventory_id"), dim_product=dim_product,
+                     dim_store=dim_store).select(*FACT_INVENTORY_COLUMNS)
 
 
 def fact_payments(payments: DataFrame) -> DataFrame:

@@ -40,8 +40,7 @@ def mart_monthly_sales(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     return (j.groupBy("year", "month", "month_name")
              .agg(_sum("line_total").alias("total_sales"),
                   F.count_distinct("order_id").alias("total_orders"),
-                  F.sum("quantity").cast("bigint").alias("total_quantity"))
-             .orderBy("year", "month"))
+                  F.sum("quantity").cast("bigint").alias("total_quantity")))
 
 
 def _per_customer(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -54,8 +53,7 @@ def _per_customer(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def mart_customer_lifetime_value(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return (_per_customer(sales, dim_customer)
-            .select("customer_id", "customer_name", "total_orders", "lifetime_value")
-            .orderBy(F.col("lifetime_value").desc_nulls_first(), "customer_id"))
+            .select("customer_id", "customer_name", "total_orders", "lifetime_value"))
 
 
 def _per_product(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -68,19 +66,17 @@ def _per_product(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def mart_top_products(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Units and revenue of every product (no limit), highest revenue first."""
+    """Units and revenue of every product (no limit)."""
     return (_per_product(sales, dim_product)
             .select("product_id", "product_name", "category_name",
-                    F.col("quantity").alias("quantity_sold"), "revenue")
-            .orderBy(F.col("revenue").desc_nulls_first(), "product_id"))
+                    F.col("quantity").alias("quantity_sold"), "revenue"))
 
 
 def mart_store_performance(sales: DataFrame, dim_store: DataFrame) -> DataFrame:
     j = sales.join(_stores(dim_store, "store_name", "city"), "store_sk", "inner")
     return (j.groupBy("store_name", "city")
              .agg(F.count_distinct("order_id").alias("total_orders"),
-                  _sum("line_total").alias("total_sales"))
-             .orderBy(F.col("total_sales").desc_nulls_first(), "store_name", "city"))
+                  _sum("line_total").alias("total_sales")))
 
 
 def mart_payment_analysis(payments: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.latest import latest_per_key
+from ledgerline.sources.raw import SYNC_COL
 
 # Share of labelled reviews held out for scoring, chosen by a hash of the
 # review id so the split is stable across runs and partitionings.
@@ -73,55 +74,66 @@ def review_rating_model(reviews: DataFrame) -> DataFrame:
 
 # ---- demand forecast -------------------------------------------------------------
 
-FORECAST_MONTHS = 6
+# Weight of the newest month; each month before it weighs half of the next.
 SMOOTHING = 0.5
 
 
 def monthly_units(orders_all: DataFrame, items: DataFrame) -> DataFrame:
     """Units per (store, product, month) from current order lines of all dates."""
-    o = latest_per_key(orders_all, "order_id").select("order_id", "store_id", "order_date")
-    i = latest_per_key(items, "order_item_id").select("order_id", "product_id", "quantity")
+    o = latest_per_key(orders_all.select("order_id", "store_id", "order_date", SYNC_COL), "order_id")
+    i = latest_per_key(items.select("order_item_id", "order_id", "product_id", "quantity", SYNC_COL),
+                       "order_item_id")
     lines = i.join(o, "order_id", "inner").where(F.col("order_date").isNotNull())
     return (lines.groupBy("store_id", "product_id",
                           F.trunc("order_date", "month").alias("month"))
                  .agg(F.sum("quantity").alias("units")))
 
 
-def forecast_next_month(monthly: DataFrame, horizon: dt.date, months: int = FORECAST_MONTHS,
-                        alpha: float = SMOOTHING) -> DataFrame:
-    """Exponentially weighted average of the last ``months`` months before ``horizon``.
+def months_apart(first: dt.date, last: dt.date) -> int:
+    return (last.year - first.year) * 12 + last.month - first.month
+
+
+def forecast_units(monthly: DataFrame, first: dt.date | None, horizon: dt.date | None,
+                   alpha: float = SMOOTHING) -> DataFrame:
+    """Exponentially weighted average of all months from ``first`` until before ``horizon``.
 
     The month k months before the horizon weighs ``alpha * (1 - alpha)**(k - 1)``;
     a month without sales counts as zero units, so the weights are normalised
-    over the whole window, not over the months present. Only pairs with
-    sales in the window get a row.
+    over the whole history, not over the months present.
     """
-    h = F.lit(horizon).cast("date")
-    k = F.months_between(h, F.col("month")).cast("int")
-    norm = sum(alpha * (1 - alpha) ** (j - 1) for j in range(1, months + 1))
-    w = F.lit(alpha) * F.pow(F.lit(1 - alpha), k - 1) / F.lit(norm)
-    recent = monthly.where((k >= 1) & (k <= months))
-    return (recent.groupBy("store_id", "product_id")
-                  .agg(F.sum(F.col("units") * w).alias("forecast_units"),
-                       F.count(F.lit(1)).cast("int").alias("months_with_sales"))
-                  .withColumn("forecast_month", h))
-
-
-def demand_forecast(orders_all: DataFrame, items: DataFrame, inventory: DataFrame,
+    months = months_apart(first, horizon) if first and horizon else 0
+    norm = 1 - (1 - alpha) ** max(months, 1)
+    k = F.months_between(F.lit(horizon).cast("date"), "month").cast("int")
+    weight = F.lit(alpha / norm) * F.pow(F.lit(1 - alpha), k - 1)
+    return monthly.groupBy("store_id", "product_id").agg(
+        F.sum(F.when(k >= 1, F.col("units") * weight)).alias("forecast_units"),
+        F.count_if(k >= 1).cast("int").alias("months_with_sales"))
+
+
+def demand_forecast(monthly: DataFrame, inventory: DataFrame,
                     horizon: dt.date | None = None) -> DataFrame:
-    """Next month's units per store and product, beside current stock and reorder level.
+    """Next month's units of every store and product pair ever sold or stocked.
 
-    ``horizon`` defaults to the month after the latest order month. The
-    suggested reorder level covers the forecast month's units.
+    ``monthly`` holds the units of ``monthly_units``, best as a stored table.
+    ``horizon`` defaults to the month after the latest order month. A pair that
+    is stocked but never sold is forecast at zero; one that is sold but not
+    stocked has no current stock. The suggested reorder level covers the
+    forecast month's units.
     """
-    monthly = monthly_units(orders_all, items)
-    if horizon is None:
-        last = monthly.agg(F.max("month")).first()[0]
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    if horizon is None and last is not None:
         horizon = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    fc = forecast_next_month(monthly, horizon)
-    inv = latest_per_key(inventory, "inventory_id").groupBy("store_id", "product_id").agg(
+    sold = forecast_units(monthly, first, horizon)
+    stocked = latest_per_key(inventory, "inventory_id").groupBy("store_id", "product_id").agg(
         F.sum("stock").alias("current_stock"), F.max("reorder_level").alias("reorder_level"))
-    return (fc.join(inv, ["store_id", "product_id"], "left")
-              .select("store_id", "product_id", "forecast_month", "forecast_units",
-                      "months_with_sales", "current_stock", "reorder_level",
-                      F.ceil("forecast_units").cast("bigint").alias("suggested_reorder_level")))
+    # Grouping the union instead of joining also pairs up NULL ids.
+    pairs = sold.unionByName(stocked, allowMissingColumns=True).groupBy("store_id", "product_id").agg(
+        F.coalesce(F.max("forecast_units"), F.lit(0.0)).alias("forecast_units"),
+        F.coalesce(F.max("months_with_sales"), F.lit(0)).alias("months_with_sales"),
+        F.max("current_stock").alias("current_stock"),
+        F.max("reorder_level").alias("reorder_level"))
+    return pairs.select(
+        "store_id", "product_id", F.lit(horizon).cast("date").alias("forecast_month"),
+        "forecast_units", "months_with_sales", "current_stock", "reorder_level",
+        F.greatest(F.ceil("forecast_units").cast("bigint"), F.lit(0).cast("bigint"))
+         .alias("suggested_reorder_level"))

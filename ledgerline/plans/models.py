@@ -128,6 +128,10 @@ class RetailModels:
         return dims.dim_date(self.spark, self.config.calendar_start, self.config.calendar_days)
 
     # ---- facts ------------------------------------------------------------
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        return facts.sales_lines(self.stg_orders, self.stg_order_items)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return facts.fact_sales(self.stg_orders, self.stg_order_items, self.dim_customer,

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import RetailConfig
-from ledgerline.operators.history import VALID_FROM, version_as_of
+from ledgerline.operators.history import VALID_FROM, VALID_TO, version_as_of
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import checks as chk
 from ledgerline.plans import dimensions as dims
-from ledgerline.plans import approx, facts, jobs, marts, ml, monitoring
+from ledgerline.plans import approx, facts, jobs, marts, ml, monitoring, orders
 from ledgerline.plans.incremental import (
     frozen, keys_past_mark, run_incremental, run_sales_incremental, visible_before,
 )
@@ -81,6 +82,22 @@ def employee_snapshot(spark, raw_dir):
     return _snapshot_job(spark, raw_dir, dims.employee_images, dims.EMPLOYEE_HISTORY, "employee")
 
 
+def history_backfill(spark, raw_dir):
+    """The three histories rebuilt from the append logs in one pass each, stored and returned as one.
+
+    For recovering lost histories: no stored run is read.
+    """
+    names = ("customer", "product", "employee")
+    m = materialize(spark, models(spark, raw_dir), [f"{n}_snapshot" for n in names])
+    frames = []
+    for n in names:
+        history = getattr(m, f"{n}_snapshot")
+        kept = [c for c in history.columns if c not in (f"{n}_id", VALID_FROM, VALID_TO)]
+        frames.append(history.select(F.lit(n).alias("history"), F.col(f"{n}_id").alias("record_id"),
+                                     VALID_FROM, VALID_TO, *kept))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def customer_version_as_of(spark, raw_dir, at=None):
     at = at or dt.datetime(2025, 7, 1)
     hist = models(spark, raw_dir).customer_snapshot
@@ -116,16 +133,38 @@ def dim_employee(spark, raw_dir): return models(spark, raw_dir).dim_employee
 def dim_store(spark, raw_dir): return models(spark, raw_dir).dim_store
 def dim_supplier(spark, raw_dir): return models(spark, raw_dir).dim_supplier
 def dim_category(spark, raw_dir): return models(spark, raw_dir).dim_category
+def dim_date(spark, raw_dir): return models(spark, raw_dir).dim_date
 
 
 # ---- facts -------------------------------------------------------------------
 
+def materialize(spark, m: RetailModels, names: list[str]) -> RetailModels:
+    """Write the named models once; later reads of ``m`` use the stored tables.
+
+    Jobs that read the same models in many branches then scan stored tables
+    instead of recomputing histories and facts in every branch, and joins
+    with a stored history can split the rows of a hot key.
+    """
+    root = new_work_dir(spark, "models")
+    for name in names:
+        setattr(m, name, publish(spark, getattr(m, name), os.path.join(root, name)))
+    return m
+
+
+def _sales_by(spark, raw_dir, *dimensions: str) -> tuple[RetailModels, DataFrame]:
+    """The models, and sales lines with the keys of ``dimensions`` alone."""
+    m = materialize(spark, models(spark, raw_dir), [d for d in dimensions if d != "dim_store"])
+    return m, facts.with_keys(m.sales_lines, **{d: getattr(m, d) for d in dimensions})
+
+
 def fact_sales(spark, raw_dir):
-    return _stored(spark, models(spark, raw_dir).fact_sales, "fact_sales")
+    m = materialize(spark, models(spark, raw_dir), ["dim_customer", "dim_product"])
+    return _stored(spark, m.fact_sales, "fact_sales")
 
 
 def fact_inventory(spark, raw_dir):
-    return _stored(spark, models(spark, raw_dir).fact_inventory, "fact_inventory")
+    m = materialize(spark, models(spark, raw_dir), ["dim_product"])
+    return _stored(spark, m.fact_inventory, "fact_inventory")
 
 
 def fact_payments(spark, raw_dir):
@@ -133,7 +172,8 @@ def fact_payments(spark, raw_dir):
 
 
 def fact_reviews(spark, raw_dir):
-    return _stored(spark, models(spark, raw_dir).fact_reviews, "fact_reviews")
+    m = materialize(spark, models(spark, raw_dir), ["dim_customer", "dim_product"])
+    return _stored(spark, m.fact_reviews, "fact_reviews")
 
 
 # ---- marts (stored; order is applied when returned) ----------------------------
@@ -144,23 +184,27 @@ def _stored_mart(spark, df: DataFrame, name: str, *order) -> DataFrame:
 
 
 def mart_monthly_sales(spark, raw_dir):
-    return _stored_mart(spark, models(spark, raw_dir).mart_monthly_sales, "mart_monthly_sales",
+    m, sales = _sales_by(spark, raw_dir)
+    return _stored_mart(spark, marts.mart_monthly_sales(sales, m.dim_date), "mart_monthly_sales",
                         "year", "month")
 
 
 def mart_customer_lifetime_value(spark, raw_dir):
-    return _stored_mart(spark, models(spark, raw_dir).mart_customer_lifetime_value,
+    m, sales = _sales_by(spark, raw_dir, "dim_customer")
+    return _stored_mart(spark, marts.mart_customer_lifetime_value(sales, m.dim_customer),
                         "mart_customer_lifetime_value",
                         F.col("lifetime_value").desc_nulls_first(), "customer_id")
 
 
 def mart_top_products(spark, raw_dir):
-    return _stored_mart(spark, models(spark, raw_dir).mart_top_products, "mart_top_products",
+    m, sales = _sales_by(spark, raw_dir, "dim_product")
+    return _stored_mart(spark, marts.mart_top_products(sales, m.dim_product), "mart_top_products",
                         F.col("revenue").desc_nulls_first(), "product_id")
 
 
 def mart_store_performance(spark, raw_dir):
-    return _stored_mart(spark, models(spark, raw_dir).mart_store_performance,
+    m, sales = _sales_by(spark, raw_dir, "dim_store")
+    return _stored_mart(spark, marts.mart_store_performance(sales, m.dim_store),
                         "mart_store_performance", F.col("total_sales").desc_nulls_first(),
                         "store_name", "city")
 
@@ -177,11 +221,11 @@ def mart_inventory_summary(spark, raw_dir):
 # ---- analyses ----------------------------------------------------------------
 
 def daily_sales(spark, raw_dir):
-    return marts.daily_sales(models(spark, raw_dir).fact_sales)
+    return marts.daily_sales(models(spark, raw_dir).sales_lines)
 
 
 def monthly_sales(spark, raw_dir):
-    return marts.monthly_sales(models(spark, raw_dir).fact_sales)
+    return marts.monthly_sales(models(spark, raw_dir).sales_lines)
 
 
 def inventory_status(spark, raw_dir):
@@ -189,33 +233,51 @@ def inventory_status(spark, raw_dir):
 
 
 def category_sales(spark, raw_dir):
-    m = models(spark, raw_dir)
-    return marts.category_sales(m.fact_sales, m.dim_product, m.stg_categories)
+    m, sales = _sales_by(spark, raw_dir, "dim_product")
+    return marts.category_sales(sales, m.dim_product, m.stg_categories)
 
 
 def customer_ltv(spark, raw_dir):
-    m = models(spark, raw_dir)
-    return marts.customer_ltv(m.fact_sales, m.dim_customer)
+    m, sales = _sales_by(spark, raw_dir, "dim_customer")
+    return marts.customer_ltv(sales, m.dim_customer)
 
 
 def top_products(spark, raw_dir):
-    m = models(spark, raw_dir)
-    return marts.top_products(m.fact_sales, m.dim_product)
+    m, sales = _sales_by(spark, raw_dir, "dim_product")
+    return marts.top_products(sales, m.dim_product)
 
 
 def top_stores(spark, raw_dir):
-    m = models(spark, raw_dir)
-    return marts.top_stores(m.fact_sales, m.dim_store)
+    m, sales = _sales_by(spark, raw_dir, "dim_store")
+    return marts.top_stores(sales, m.dim_store)
 
 
 def store_category_sales(spark, raw_dir):
-    m = models(spark, raw_dir)
-    return marts.store_category_sales(m.fact_sales, m.dim_store, m.dim_product)
+    m, sales = _sales_by(spark, raw_dir, "dim_store", "dim_product")
+    return marts.store_category_sales(sales, m.dim_store, m.dim_product)
 
 
 def sales_by_city_at_purchase(spark, raw_dir):
+    m, sales = _sales_by(spark, raw_dir, "dim_customer")
+    return marts.sales_by_city_at_purchase(sales, m.dim_customer)
+
+
+def shipment_delivery_times(spark, raw_dir):
+    """Lead times per courier and month; the flagged shipments are stored beside the report."""
+    current = _stored(spark, orders.current_shipments(models(spark, raw_dir).stg_shipments),
+                      "current_shipments")
+    _stored(spark, current.where(orders.delivered_early()), "flagged_shipments")
+    return orders.delivery_times(current)
+
+
+def order_money_mismatches(spark, raw_dir):
     m = models(spark, raw_dir)
-    return marts.sales_by_city_at_purchase(m.fact_sales, m.dim_customer)
+    return orders.money_mismatches(m.stg_orders_all, m.stg_order_items, m.stg_payments)
+
+
+def related_products(spark, raw_dir):
+    baskets = _stored(spark, orders.baskets(models(spark, raw_dir).stg_order_items), "baskets")
+    return orders.related_products(baskets)
 
 
 def orders_without_payment(spark, raw_dir):
@@ -229,10 +291,17 @@ def orders_without_payment(spark, raw_dir):
 
 # ---- checks ------------------------------------------------------------------
 
+# Histories that each checked model joins.
+_CHECK_INPUTS = {"fact_sales": ["dim_customer", "dim_product"], "fact_inventory": ["dim_product"],
+                 "dim_customer": []}
+
+
 def _check(spark, raw_dir, name):
-    m = models(spark, raw_dir)
-    table, fn = chk.MODEL_CHECKS[name]
-    return fn(getattr(m, table))
+    """A check's violating rows; its PASS or FAIL summary row is stored beside them."""
+    table, violations = chk.MODEL_CHECKS[name]
+    m = materialize(spark, models(spark, raw_dir), _CHECK_INPUTS[table])
+    return chk.store_report(spark, table, name, violations(getattr(m, table)),
+                            new_work_dir(spark, name))
 
 
 def check_sales_positive(spark, raw_dir): return _check(spark, raw_dir, "check_sales_positive")
@@ -244,7 +313,7 @@ def check_revenue(spark, raw_dir): return _check(spark, raw_dir, "check_revenue"
 
 def check_summaries(spark, raw_dir):
     """Summary rows (table_name, check_name, result, failed_records) of the five checks."""
-    m = models(spark, raw_dir)
+    m = materialize(spark, models(spark, raw_dir), ["dim_customer", "dim_product", "fact_sales"])
     return union_all([chk.check_summary(n, m) for n in chk.MODEL_CHECKS])
 
 
@@ -262,18 +331,6 @@ def raw_quality_suite(spark, raw_dir):
     return chk.raw_quality_suite(_raw_map(models(spark, raw_dir)))
 
 
-def materialize(spark, m: RetailModels, names: list[str]) -> RetailModels:
-    """Write the named models once; later reads of ``m`` use the stored tables.
-
-    Suites that read the same models in many branches then scan stored
-    tables instead of recomputing histories and facts in every branch.
-    """
-    root = new_work_dir(spark, "models")
-    for name in names:
-        setattr(m, name, publish(spark, getattr(m, name), os.path.join(root, name)))
-    return m
-
-
 def model_test_suite(spark, raw_dir):
     m = materialize(spark, models(spark, raw_dir),
                     ["dim_customer", "dim_product", "dim_employee", "fact_sales",
@@ -369,7 +426,8 @@ def fact_inventory_incremental(spark, raw_dir):
 
 def export_csv_roundtrip(spark, raw_dir):
     """Export the monthly sales mart as a CSV folder and read it back with its types."""
-    mart = models(spark, raw_dir).mart_monthly_sales
+    m, sales = _sales_by(spark, raw_dir)
+    mart = marts.mart_monthly_sales(sales, m.dim_date)
     return files.export_csv_roundtrip(spark, mart, new_work_dir(spark, "mart_monthly_sales_csv"))
 
 
@@ -401,4 +459,5 @@ def review_rating_model(spark, raw_dir):
 
 def store_product_demand_forecast(spark, raw_dir):
     m = models(spark, raw_dir)
-    return ml.demand_forecast(m.stg_orders_all, m.stg_order_items, m.stg_inventory)
+    monthly = _stored(spark, ml.monthly_units(m.stg_orders_all, m.stg_order_items), "monthly_units")
+    return ml.demand_forecast(monthly, m.stg_inventory)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerline.operators.latest import latest_per_key
@@ -65,20 +64,45 @@ def test_rating_model_holds_up_on_held_out_reviews(spark):
     assert accuracy >= majority - 2 * (majority * (1 - majority) / n) ** 0.5
 
 
-def test_forecast_matches_brute_force(spark):
-    m = queries.models(spark, data_dir("sf0.001"))
-    monthly = ml.monthly_units(m.stg_orders_all, m.stg_order_items)
-    horizon = dt.date(2026, 1, 1)
-    got = {(r.store_id, r.product_id): r.forecast_units
-           for r in ml.forecast_next_month(monthly, horizon).collect()}
-    pdf = monthly.toPandas()
-    want = {}
-    norm = sum(0.5 ** j for j in range(1, 7))
-    for r in pdf.itertuples():
-        k = (horizon.year - r.month.year) * 12 + horizon.month - r.month.month
-        if 1 <= k <= 6:
-            key = (r.store_id, r.product_id)
-            want[key] = want.get(key, 0.0) + r.units * 0.5 ** k / norm
-    assert got.keys() == want.keys()
-    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
-    assert isinstance(pdf, pd.DataFrame)
+def test_forecast_covers_every_pair(spark):
+    """Made-up months and stock: old sales, stock without sales, sales without stock."""
+    monthly = spark.createDataFrame(
+        [("s1", "p1", dt.date(2025, 1, 1), 8), ("s1", "p1", dt.date(2025, 4, 1), 4),
+         ("s1", "p2", dt.date(2024, 1, 1), 6)],
+        "store_id string, product_id string, month date, units bigint")
+    stock = spark.createDataFrame(
+        [("i1", "s1", "p1", 5, 2, dt.datetime(2025, 1, 1)), ("i1", "s1", "p1", 7, 3, dt.datetime(2025, 2, 1)),
+         ("i2", "s1", "p3", 9, 4, dt.datetime(2025, 1, 1)), ("i3", None, "p3", 1, 1, dt.datetime(2025, 1, 1))],
+        "inventory_id string, store_id string, product_id string, stock bigint, "
+        "reorder_level bigint, _synced_at timestamp_ntz")
+    rows = ml.demand_forecast(monthly, stock).collect()
+    got = {(r.store_id, r.product_id): r for r in rows}
+    assert len(rows) == 4
+    assert {r.forecast_month for r in rows} == {dt.date(2025, 5, 1)}
+    norm = 1 - 0.5 ** 16                       # January 2024 to April 2025
+    sold = got["s1", "p1"]
+    assert abs(sold.forecast_units - (4 * 0.5 + 8 * 0.5 ** 4) / norm) < 1e-9
+    assert (sold.months_with_sales, sold.current_stock, sold.reorder_level,
+            sold.suggested_reorder_level) == (2, 7, 3, 3)
+    old = got["s1", "p2"]
+    assert abs(old.forecast_units - 6 * 0.5 ** 16 / norm) < 1e-9 and old.current_stock is None
+    assert got["s1", "p3"].forecast_units == 0 and got["s1", "p3"].current_stock == 9
+    assert got[None, "p3"].current_stock == 1
+    assert {r.forecast_month for r in ml.demand_forecast(monthly.limit(0), stock).collect()} == {None}
+
+
+def test_forecast_returns_all_pairs_of_the_tables(spark):
+    m = queries.models(spark, data_dir("odd"))
+    sold = ml.monthly_units(m.stg_orders_all, m.stg_order_items).select("store_id", "product_id")
+    want = sold.union(m.stg_inventory.select("store_id", "product_id")).distinct().count()
+    assert queries.store_product_demand_forecast(spark, data_dir("odd")).count() == want
+
+
+def test_rating_model_reads_the_words(spark):
+    """Made-up reviews whose words decide the rating: a constant answer would be right for half."""
+    reviews = spark.range(400).selectExpr(
+        "CONCAT('r', id) AS review_id", "'p' AS product_id",
+        "CASE WHEN id % 2 = 0 THEN 'broken poor return' ELSE 'lovely sturdy gift' END AS review_text",
+        "CASE WHEN id % 2 = 0 THEN 1 ELSE 5 END AS rating")
+    scored = ml.review_rating_model(reviews).toPandas()
+    assert len(scored) > 40 and (scored.rating == scored.predicted_rating).mean() > 0.95

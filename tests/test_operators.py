@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ledgerline.config import RetailConfig
 from ledgerline.operators.freshness import MINUTE, age, compare_row_counts
 from ledgerline.operators.quality import (
-    below_zero, duplicate_values, not_null_violations, relationship_violations, summary,
+    below_zero, column_counts, duplicate_values, not_null_violations, relationship_violations,
+    summary, unmatched_references,
 )
-from ledgerline.plans import monitoring
+from ledgerline.plans import checks, facts, monitoring, queries
 from ledgerline.plans.models import RetailModels
 from ledgerline.sources.files import normalize_nulls
 from ledgerline.sources.raw import RAW_TABLES
@@ -137,3 +138,69 @@ def test_reconciliation_waits_for_ready_sources(spark):
     gated = monitoring.reconciliation_report(m, require_ready=True)
     assert gated.count() == (18 if ready == 1 else 0)
     assert monitoring.reconciliation_report(m).count() == 18
+
+
+@pytest.mark.parametrize("bad, result", [(2, "FAIL"), (0, "PASS")])
+def test_check_stores_its_summary_row(spark, tmp_dir, bad, result):
+    rows = checks.store_report(spark, "t", "negative", spark.range(bad), tmp_dir)
+    assert rows.count() == bad
+    stored = [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/summary").collect()]
+    assert stored == [("t", "negative", result, bad)]
+
+
+def test_column_counts_and_references(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), (None, 2), ("b", 2)], "k string, v int")
+    rows = {r.column: (r.nulls, r.repeats) for r in column_counts(df, ["k"], ["v"]).collect()}
+    assert rows == {"k": (1, 1), "v": (1, None)}
+    empty = {r.column: (r.nulls, r.repeats) for r in column_counts(df.limit(0), ["k"]).collect()}
+    assert empty == {"k": (0, 0)}
+    tables = {"child": df, "parent": spark.createDataFrame([("a",), ("a",)], "id string")}
+    refs = [("child", "k", "parent")]
+    assert unmatched_references(tables, refs, {"parent": "id"}).first().failed_records == 1
+    tables["parent"] = tables["parent"].limit(0)
+    assert unmatched_references(tables, refs, {"parent": "id"}).first().failed_records == 3
+
+
+def scans(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+
+def test_suites_scan_each_table_once(spark):
+    folder = data_dir("sf0.001")
+    assert scans(queries.staging_key_checks(spark, folder)) == 12
+    assert scans(queries.staging_foreign_key_checks(spark, folder)) == 8 + 6
+    m = queries.materialize(spark, RetailModels(spark, folder),
+                            ["dim_customer", "dim_product", "dim_employee", "fact_sales",
+                             "fact_inventory", "mart_monthly_sales"])
+    assert scans(checks.model_test_suite(m)) <= 50
+
+
+def test_reports_read_only_the_tables_they_need(spark):
+    folder = data_dir("sf0.001")
+    assert scans(queries.daily_sales(spark, folder)) == 2
+    assert scans(queries.top_stores(spark, folder)) <= 4
+
+
+def test_hot_keys_are_split_in_fact_joins(spark):
+    """The walk-in customer's and the hot product's rows are shared out over several tasks."""
+    settings = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.01"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        m = queries.materialize(spark, RetailModels(spark, data_dir("sf0.01")),
+                                ["dim_customer", "dim_product"])
+        reviews = facts.fact_reviews(m.stg_reviews.repartition(8), m.dim_customer, m.dim_product)
+        for fact in (m.fact_sales, reviews):
+            fact.collect()
+            plan = fact._jdf.queryExecution().executedPlan().toString()
+            final = plan.split("== Initial Plan ==")[0]
+            assert final.count("SortMergeJoin(skew=true)") >= 2, final
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
