@@ -17,6 +17,9 @@ from ledgerline.llm.queries import read, read_tokenizer
 from ledgerline.llm.quality_rules import passes, rule_ledger
 from ledgerline.llm.source_mix import mix_sources, take_words
 
+# Executors still hold memory of the earlier stages when packing begins.
+CACHED_WORDS = 100_000
+
 
 def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id is in ``ids``, with their own columns."""
@@ -46,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 2,048 tokens."""
-    return pack(cut_pieces(docs, read_tokenizer()))
+    return pack(cut_pieces(docs, read_tokenizer(), cached_words=CACHED_WORDS))
 
 
 STAGES = [

@@ -37,15 +37,16 @@ class WordIds(dict):
     punctuation, so that a text's ids are those of its words in turn.
     """
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, most: int = CACHED_WORDS) -> None:
         from tokenizers import Tokenizer
         super().__init__()
+        self.most = most
         os.environ["TOKENIZERS_PARALLELISM"] = "false"       # a task has one core
         self.tokenizer, self.older = Tokenizer.from_str(tokenizer), {}
         self.cut = self.tokenizer.model.tokenize
 
     def encode(self, text: bytes) -> bytes:
-        if len(self) > CACHED_WORDS:                         # words in use come back from the older ones
+        if len(self) > self.most:                            # words in use come back from the older ones
             self.older = self.copy()
             self.clear()
         if b"<|" not in text:                                # case tells special tokens from text
@@ -71,22 +72,23 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer: str) -> WordIds:
+def word_ids(tokenizer: str, most: int) -> WordIds:
     """One memory of words for all tasks of a worker process."""
-    return WordIds(tokenizer)
+    return WordIds(tokenizer, most)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, id_col: str = "doc_id",
-               text_col: str = "text", end_id: int = 0) -> DataFrame:
+               text_col: str = "text", end_id: int = 0, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut those longer than ``size``.
 
     ``tokenizer`` is the content of a tokenizer file; tasks get it by broadcast.
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone. Each Python worker remembers the ids
+    of up to twice ``cached_words`` words; fewer take less memory and more time.
     """
     shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), pack_ids([end_id])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(shared.value)
+        words = word_ids(shared.value, cached_words)
         for part in slices(batches):
             rows = []
             for doc, ids in zip(part.column("doc_id").to_pylist(), map(words.encode, part.column("text").to_pylist())):
@@ -160,6 +162,8 @@ def pack(pieces: DataFrame, size: int = 2048, slack: int = 8, group: int = 20_00
         if n:
             yield from _merge(pa.Table.from_batches(held), size, slack).to_batches()
 
+    # Stored first, so that tokenising and packing never hold two Python workers a task.
+    pieces = stored(pieces, "pieces")
     piece = F.struct("doc_id", "piece", "start", "length", "ids_crc32")
     bins = pieces.select(F.col("length").alias("filled"), F.lit(False).alias("finished"), F.array(piece).alias("members"))
     done, before, last = [], None, False
