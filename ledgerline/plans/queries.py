@@ -23,7 +23,8 @@ from ledgerline.plans import checks as chk
 from ledgerline.plans import dimensions as dims
 from ledgerline.plans import approx, facts, jobs, marts, ml, monitoring, orders
 from ledgerline.plans.incremental import (
-    frozen, keys_past_mark, run_incremental, run_sales_incremental, visible_before,
+    changed_orders, frozen, keys_past_mark, merge_changes, merged_rows, run_incremental,
+    run_sales_incremental, visible_before,
 )
 from ledgerline.plans.models import RetailModels
 from ledgerline.plans.snapshots import run_snapshots
@@ -64,22 +65,24 @@ def stg_reviews(spark, raw_dir): return models(spark, raw_dir).stg_reviews
 
 # ---- histories (scheduled runs, persisted after each) -------------------------
 
-def _snapshot_job(spark, raw_dir, images_fn, spec, name) -> DataFrame:
+def _snapshot_job(spark, raw_dir, images_fn, spec, name, store) -> DataFrame:
+    """``store`` is the folder a schedule keeps: runs it already holds are not repeated."""
     m = models(spark, raw_dir)
     images = images_fn(m.raw[f"raw_{name}s"])
-    return run_snapshots(spark, images, spec, m.config.runs, new_work_dir(spark, f"{name}_snapshot"))
+    return run_snapshots(spark, images, spec, m.config.runs,
+                         store or new_work_dir(spark, f"{name}_snapshot"))
 
 
-def customer_snapshot(spark, raw_dir):
-    return _snapshot_job(spark, raw_dir, dims.customer_images, dims.CUSTOMER_HISTORY, "customer")
+def customer_snapshot(spark, raw_dir, store=None):
+    return _snapshot_job(spark, raw_dir, dims.customer_images, dims.CUSTOMER_HISTORY, "customer", store)
 
 
-def product_snapshot(spark, raw_dir):
-    return _snapshot_job(spark, raw_dir, dims.product_images, dims.PRODUCT_HISTORY, "product")
+def product_snapshot(spark, raw_dir, store=None):
+    return _snapshot_job(spark, raw_dir, dims.product_images, dims.PRODUCT_HISTORY, "product", store)
 
 
-def employee_snapshot(spark, raw_dir):
-    return _snapshot_job(spark, raw_dir, dims.employee_images, dims.EMPLOYEE_HISTORY, "employee")
+def employee_snapshot(spark, raw_dir, store=None):
+    return _snapshot_job(spark, raw_dir, dims.employee_images, dims.EMPLOYEE_HISTORY, "employee", store)
 
 
 def history_backfill(spark, raw_dir):
@@ -387,17 +390,26 @@ def _final_dims(spark, m: RetailModels, root: str):
             frozen(spark, m.dim_store, os.path.join(root, "dim_store")))
 
 
-def fact_sales_incremental(spark, raw_dir):
+def fact_sales_incremental(spark, raw_dir, store=None):
     m = models(spark, raw_dir)
-    root = new_work_dir(spark, "fact_sales_incremental")
+    root = store or new_work_dir(spark, "fact_sales_incremental")
     dims_ = _final_dims(spark, m, root)
     return run_sales_incremental(spark, m.raw.orders, m.raw.order_items, m.config.order_cutoff,
                                  dims_, m.config.runs, os.path.join(root, "target"))
 
 
-def fact_payments_incremental(spark, raw_dir):
+def fact_sales_changed_orders(spark, raw_dir):
+    """For each run of the incremental sales fact, the orders whose lines it loads or refreshes."""
     m = models(spark, raw_dir)
-    root = new_work_dir(spark, "fact_payments_incremental")
+    root = new_work_dir(spark, "fact_sales_changed_orders")
+    run_sales_incremental(spark, m.raw.orders, m.raw.order_items, m.config.order_cutoff, None,
+                          m.config.runs, root)
+    return changed_orders(merged_rows(spark, root))
+
+
+def fact_payments_incremental(spark, raw_dir, store=None):
+    m = models(spark, raw_dir)
+    root = store or new_work_dir(spark, "fact_payments_incremental")
     pay = m.stg_payments
 
     def build(t, mark):
@@ -408,20 +420,42 @@ def fact_payments_incremental(spark, raw_dir):
                            os.path.join(root, "target"))
 
 
-def fact_inventory_incremental(spark, raw_dir):
+def fact_inventory_incremental(spark, raw_dir, store=None):
     m = models(spark, raw_dir)
-    root = new_work_dir(spark, "fact_inventory_incremental")
-    _, prod, store = _final_dims(spark, m, root)
+    root = store or new_work_dir(spark, "fact_inventory_incremental")
+    _, prod, store_keys = _final_dims(spark, m, root)
     inv = m.stg_inventory
 
     def build(t, mark):
         return facts.fact_inventory(keys_past_mark(visible_before(inv, t), "inventory_id",
-                                                   "last_updated", mark), store, prod)
+                                                   "last_updated", mark), store_keys, prod)
 
     return run_incremental(spark, build, "inventory_id", "last_updated", m.config.runs,
                            os.path.join(root, "target"))
 
 
+def late_rows_reload(spark, raw_dir, lookback=dt.timedelta(days=60)):
+    """Payments and stock updates that the strict date marks skipped, merged by one more load.
+
+    The load runs a day after the last scheduled one and looks back ``lookback``
+    from the newest date merged. Returns the rows that changed their fact.
+    """
+    m = materialize(spark, models(spark, raw_dir), ["dim_product"])
+    run_at = m.config.runs[-1] + dt.timedelta(days=1)
+    changes = []
+    for table, key, date, scheduled in (
+            ("fact_payments", "payment_id", "payment_date", fact_payments_incremental),
+            ("fact_inventory", "inventory_id", "last_updated", fact_inventory_incremental)):
+        root = new_work_dir(spark, f"{table}_reload")
+        scheduled(spark, raw_dir, store=root)
+        target, fact = os.path.join(root, "target"), getattr(m, table)
+        run_incremental(spark, lambda t, mark: fact, key, date, [run_at], target, lookback=lookback)
+        changes.append(merge_changes(merged_rows(spark, target), key, run_at).select(
+            F.lit(table).alias("table_name"), F.col(key).alias("record_id"),
+            F.col(date).alias("business_date"), "action"))
+    return union_all(changes)
+
+
 # ---- exports -------------------------------------------------------------------
 
 def export_csv_roundtrip(spark, raw_dir):

@@ -1,16 +1,22 @@
 """Writing tables as Parquet folders.
 
 Plain Parquet cannot be overwritten while it is being read, so state that
-evolves (a history, an incrementally merged fact) is written as a new
-numbered version folder per step and read back from there, which also cuts
-the lineage of the plan. One writer is assumed.
+evolves (a history, an incrementally merged fact) gets a new folder per run,
+and a run record beside them says which runs are complete. One writer is assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from ledgerline.functions import ts_lit
+
+RUN_LOG = "run_log"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -23,13 +29,31 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def version_path(root: str, step: int) -> str:
-    return os.path.join(root, f"v{step:05d}")
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; other faults are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def record_run(spark: SparkSession, root: str, step: int, run_at: dt.datetime) -> None:
+    """Note that the run's output below ``root`` is complete.
+
+    This is the last write of a run: a run that was interrupted has no record
+    and is done again, over what it left.
+    """
+    (spark.range(1).select(F.lit(step).alias("step"), ts_lit(run_at).alias("run_at"))
+          .write.mode("append").parquet(os.path.join(root, RUN_LOG)))
 
 
-def publish_version(spark: SparkSession, df: DataFrame, root: str, step: int) -> DataFrame:
-    """Write step ``step`` of an evolving table and return it as stored."""
-    return publish(spark, df, version_path(root, step))
+def last_run(spark: SparkSession, root: str) -> tuple[int, dt.datetime] | None:
+    """Step number and time of the last complete run below ``root``."""
+    log = read_if_present(spark, os.path.join(root, RUN_LOG), "step int, run_at timestamp_ntz")
+    last = log.orderBy(F.desc("step")).first() if log is not None else None
+    return tuple(last) if last else None
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str,
