@@ -10,6 +10,7 @@ cost nothing, and no group is ever expanded into all its pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,6 +26,8 @@ REGISTERS, BAND = 128, 4
 BASE, RATE, TOP = 1.001, 20.0, 65535        # b, a and q + 1 of a SetSketch with 2-byte registers
 KNOWN_WORDS = 300_000
 BLOCK_SHINGLES = 1_000_000                  # of a block of documents that are compared with each other
+BLOCK_SKETCHES = 10_000                     # of a block of bucket members that are compared with each other
+PAIRS_AT_ONCE = 50_000
 # A true pair is discarded by its sketches with a probability of about exp(-15).
 DOUBT = 15.0
 _MIX = np.random.default_rng(2021).integers(1, 2**63, (3, REGISTERS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,6 +117,87 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(estimate, "a long, b long"), "likely-pairs")
 
 
+def fewest_equal(similarity: float) -> int:
+    """Equal registers that two sets of a similarity have at least, but for a probability of exp(-DOUBT).
+
+    Each register is equal with at least that similarity as its probability, so
+    Chernoff's bound for the binomial distribution holds.
+    """
+    x = np.arange(1, REGISTERS) / REGISTERS
+    rare = REGISTERS * (x * np.log(x / similarity) + (1 - x) * np.log((1 - x) / max(1 - similarity, 1e-12))) > DOUBT
+    return 1 + int(np.count_nonzero(rare & (x < similarity)))
+
+
+def joining_pairs(table: pa.Table, similarity: float) -> pa.Table:
+    """Candidate pairs between the areas of bucket members, as few as join what may be similar.
+
+    In each bucket every member outside the largest area is compared with the
+    members of all other areas, by its sketch.
+    """
+    keys, nodes, sizes = (table.column(c).to_numpy() for c in ("key", "node", "size"))
+    _, areas = np.unique(table.column("area").to_numpy(), return_inverse=True)
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), ">u2").reshape(-1, REGISTERS).astype(np.uint16)
+    joined, found, least = list(range(len(nodes))), [], fewest_equal(similarity)
+
+    def area(g: int) -> int:
+        while joined[g] != g:
+            joined[g] = g = joined[joined[g]]
+        return g
+
+    def compare(pairs: list[tuple[int, np.ndarray]]) -> None:
+        a, b = np.repeat([i for i, _ in pairs], [len(x) for _, x in pairs]), np.concatenate([x for _, x in pairs])
+        now = np.fromiter(map(area, range(areas.max() + 1)), np.int64)[areas]
+        apart = now[a] != now[b]
+        a, b = a[apart], b[apart]
+        good = np.count_nonzero(sketches[a] == sketches[b], axis=1) >= least
+        for i, j in zip(a[good].tolist(), b[good].tolist()):
+            if (g := area(areas[i])) != (h := area(areas[j])):
+                joined[max(g, h)] = min(g, h)
+                found.append((nodes[i], nodes[j]))
+
+    order = np.argsort(keys, kind="stable")
+    waiting, n = [], 0
+    for members in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+        own, size = areas[members], sizes[members]
+        values, counts = np.unique(own, return_counts=True)
+        settled = own == values[counts.argmax()]
+        for k in np.flatnonzero(~settled).tolist():
+            later = settled.copy()
+            later[k + 1:] = True
+            fits = np.minimum(size, size[k]) >= (similarity - 1e-9) * np.maximum(size, size[k])
+            others = members[later & fits & (own != own[k])]
+            if len(others):
+                waiting.append((members[k], others))
+                n += len(others)
+            if n > PAIRS_AT_ONCE:
+                compare(waiting)
+                waiting, n = [], 0
+    if waiting:
+        compare(waiting)
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def pairs_within_buckets(members: DataFrame, areas: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``a, b`` that join areas which meet in a bucket.
+
+    Buckets with the same members are taken once. Small buckets share a block,
+    and a large one is cut into parts that all meet each other.
+    """
+    placed = stored(members.where("n > 2").join(areas, "node", "left")
+                    .select("key", "node", F.coalesce("component", "node").alias("area")), "bucket-areas")
+    mixed = stored(placed.groupBy("key").agg(F.count("*").alias("n"), F.min("area").alias("low"), F.max("area").alias("high"),
+                                             F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("members"))
+                   .where("low < high").groupBy("first", "n", "members").agg(F.min("key").alias("key")), "mixed-buckets")
+    shares = math.ceil((mixed.agg(F.sum("n")).first()[0] or 1) / BLOCK_SKETCHES)
+    parts = F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int")
+    part, other = F.pmod(F.xxhash64("node"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    blocks = (placed.join(mixed.select("key", parts.alias("parts")), "key").withColumn("part", part).withColumn("other", other)
+              .join(nodes.select("node", "size", "sketch"), "node")
+              .select("key", "node", "area", "size", "sketch", F.when(F.col("parts") > 1, F.col("key")).otherwise(F.pmod("key", F.lit(shares))).alias("block"),
+                      F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+    return stored(blocks.groupBy("block", "x", "y").applyInArrow(lambda t: joining_pairs(t, percent / 100), "a long, b long"), "bucket-pairs")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Of pairs ``a, b``, those whose full sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,10 +277,12 @@ def components(edges: DataFrame) -> DataFrame:
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
 
-    The search has two rounds. First every document is compared with the smallest
+    The search has three rounds. First every document is compared with the smallest
     id in each of its buckets, which settles most groups with a few comparisons
     for each document. Documents that their sketches bring near each other form an
-    area. Where links leave an area in several groups, the second round compares
+    area. Where a bucket holds several areas, the second round compares the sketches
+    of its members with each other, and areas that may hold a link become one.
+    Where links leave an area in several groups, the third round compares
     each document outside the largest with all others there, in blocks of bounded
     size. So no link is lost to the size of a bucket, and none is written that
     joins nothing. Two texts at the limit agree in no band with a probability
@@ -220,6 +306,8 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     near = likely_pairs(stars, nodes, percent)
     areas = components(near)
+    met = pairs_within_buckets(members, areas, nodes, percent)
+    areas, near = components(areas.toDF("a", "b").union(met)), near.union(met)
     wanted = areas.select(F.col("node").alias("doc_id"))
     texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node"), "texts")
     links = confirmed(near, texts, width, percent)

@@ -1,6 +1,7 @@
 """Corpus operators against plain brute force on small made-up texts."""
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -192,6 +193,16 @@ def test_near_groups(docs, width, percent):
     assert {tuple(r) for r in near_groups(docs, width, percent).collect()} == want
 
 
+def test_near_copies_after_many_excerpts(spark):
+    """Made-up excerpts come first in every bucket of two near copies, and are too short to be similar to them."""
+    rnd = random.Random(4)
+    parts = [" ".join(str(rnd.randrange(10**6)) for _ in range(40)) for _ in range(10)]
+    rows = [(i, " ".join(parts[k] for k in some)) for i, some in enumerate(itertools.combinations(range(10), 8))]
+    rows += [(100, " ".join(parts)), (101, " ".join(parts) + " with another end")]
+    found = {r.doc_id: r.component_id for r in near_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()}
+    assert found == {i: min(i, 100) for i, _ in rows}
+
+
 def test_personal_data(spark):
     """All identifiers and names here are made up."""
     rows = [(i, f"note {'abcdefgh'[i] * 4} Zorvane writes from zor@example.com about {'stuvwxyz'[i] * 5} today") for i in range(8)]
