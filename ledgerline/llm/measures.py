@@ -16,11 +16,12 @@ from ledgerline.llm.common import corpus, slices
 SPACES = b" \t\n\v\f\r"
 FOLLOWING = bytes(range(0x80, 0xC0))      # bytes of a character after its first
 SYMBOLS = b"#*$%&|<>"
+ASCII = bytes(range(0x80))
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW = 8
 
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-          "n_capitals", "n_small", "n_marks", "n_digits", "n_distinct_words", "n_doubled_words")
+          "n_capitals", "n_small", "n_marks", "n_digits", "n_distinct_words", "n_doubled_words", "n_not_ascii")
 
 
 def others(text: bytes, what: bytes) -> int:
@@ -54,7 +55,8 @@ def measure(text: bytes) -> tuple[int, ...]:
     return (len(words), len(text.translate(None, SPACES + FOLLOWING)), others(text, SYMBOLS),
             len(lines) - len(set(lines)), repeated_words(words), len(lines),
             others(text, CAPITALS), others(text, CAPITALS.lower()), others(text, b"!?"),
-            others(text, b"0123456789"), len(set(words)), sum(map(eq, words, words[1:])))
+            others(text, b"0123456789"), len(set(words)), sum(map(eq, words, words[1:])),
+            len(text.translate(None, ASCII + FOLLOWING)))
 
 
 def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +69,8 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per input row: ``doc_id`` and the counts in ``FIELDS``, all long.
 
     ``word_chars`` counts code points; ``n_dup_lines`` the lines with a word
-    that equal an earlier one; ``n_capitals`` and ``n_small`` ASCII letters.
+    that equal an earlier one; ``n_capitals`` and ``n_small`` ASCII letters;
+    ``n_not_ascii`` all other scripts' characters, as code points.
     Null and empty texts have 0 everywhere.
     """
     return corpus(docs, id_col, text_col).mapInArrow(_run, "doc_id long, " + ", ".join(f"{x} long" for x in FIELDS))

@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from ledgerline.llm.measures import text_measures
 
 # Rule name and the condition under which a document fails it. A rule's bit is
-# its position: append new rules, never reorder.
+# its position: append new rules, never reorder. Characters beyond ASCII count as
+# letters that are no capitals, and scripts without spaces may have long words.
 RULES: tuple[tuple[str, str], ...] = (
     ("few_words", "n_words < 20"),
     ("repeated_passages", "100 * n_repeat_words > 30 * n_words"),
     ("symbols", "10 * n_symbols > 3 * n_words"),
-    ("capitals", "n_capitals > n_small"),
+    ("capitals", "n_capitals > n_small + n_not_ascii"),
     ("repeated_lines", "n_dup_lines >= 5 AND 2 * n_dup_lines > n_lines"),
     ("doubled_words", "10 * n_doubled_words > 2 * n_words"),
     ("exclamations", "10 * n_marks > 3 * n_words"),
     ("digits", "2 * n_digits > word_chars"),
-    ("long_words", "word_chars > 30 * n_words"),
+    ("long_words", "word_chars > 30 * n_words AND 2 * n_not_ascii <= word_chars"),
 )
 POLICIES: dict[int, tuple[str, ...]] = {
     1: ("few_words", "repeated_passages"),

@@ -95,6 +95,17 @@ def test_rules_and_ledger(docs):
     assert few.failed == sum(len(WORD.findall(t)) < 20 for t in texts().values()) >= few.only_this > 0
 
 
+def test_rules_allow_other_scripts(spark):
+    """Made-up texts: clean ones in other scripts pass, shouting and unbroken ASCII do not."""
+    rnd = random.Random(5)
+    def text(letters, size):
+        return " ".join("".join(rnd.choices(letters, k=size)) for _ in range(40))
+    rows = [(0, "USA " + text("абвгдежзиклмн", 6)), (1, "USA " + text("कखगघचछजझ", 5)), (2, text("的一是不了人我在有他", 45)),
+            (3, text("ABCDEFGH", 6)), (4, text("abcdefgh", 45)), (5, text("=-_.", 45))]
+    kept = rule_ledger(spark.createDataFrame(rows, "doc_id long, text string")).where(passes(2)).collect()
+    assert {r.doc_id for r in kept} == {0, 1, 2}
+
+
 def test_quality_model_learns_a_conjunction(spark):
     """Made-up texts are good unless they are full of signs."""
     rnd = random.Random(1)
