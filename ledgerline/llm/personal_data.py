@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -133,7 +134,39 @@ def term_places(docs: DataFrame, flags: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "row long, term string, start int, stop int")
 
 
-def disclosing_terms(near: DataFrame, entities: DataFrame, everywhere: DataFrame, min_contexts: int, min_share: float, min_bits: float) -> DataFrame:
+def different_surroundings(least: int, min_novelty: float):
+    """Function that keeps, for each identifier and term, up to ``least`` surroundings that are no copies of each other.
+
+    What it keeps of several parts can be put together and given to it again, so
+    no task ever holds all surroundings of a frequent identifier.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: defaultdict[tuple[str, str], list[frozenset[str]]] = defaultdict(list)
+        for batch in batches:
+            for entity, terms, words in zip(*(batch.column(c).to_pylist() for c in ("entity", "terms", "words"))):
+                words = frozenset(words)
+                for term in terms:
+                    known = kept[entity, term]
+                    if len(known) < least and all(1 - 2 * len(words & x) / (len(words) + len(x)) >= min_novelty for x in known):
+                        known.append(words)
+        rows = ((entity, [term], list(words)) for (entity, term), known in kept.items() for words in known)
+        while part := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*part), (pa.string(), pa.list_(pa.string()), pa.list_(pa.string())))],
+                                             ["entity", "terms", "words"])
+    return run
+
+
+def companions(near: DataFrame, min_contexts: int, min_novelty: float) -> DataFrame:
+    """Terms beside an identifier in enough surroundings, copies counted once: ``entity, term``."""
+    often = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("n")).where(F.col("n") >= min_contexts).select("entity").distinct()
+    around = near.join(often, "entity", "left_semi").groupBy("entity", "context").agg(F.array_sort(F.collect_set("term")).alias("words"))
+    keep, kind = different_surroundings(min_contexts, min_novelty), "entity string, terms array<string>, words array<string>"
+    some = stored(around.select("entity", F.col("words").alias("terms"), "words").mapInArrow(keep, kind), "surroundings")
+    return (some.repartition("entity", "terms").mapInArrow(keep, kind).groupBy("entity", F.col("terms")[0].alias("term"))
+            .agg(F.count("*").alias("n")).where(F.col("n") >= min_contexts).select("entity", "term"))
+
+
+def disclosing_terms(near: DataFrame, likely: DataFrame, everywhere: DataFrame, min_share: float, min_bits: float) -> DataFrame:
     """Terms that tell which of some identifiers is near: ``term, bits``.
 
     ``bits`` is the pointwise mutual information of term and identifier: the
@@ -142,9 +175,9 @@ def disclosing_terms(near: DataFrame, entities: DataFrame, everywhere: DataFrame
     """
     places = near.select("entity", "context").distinct()
     known, total = places.groupBy("entity").agg(F.count("*").alias("n_entity")), places.count()
-    together = near.join(entities, "entity", "left_semi").groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.countDistinct("context").alias("contexts"))
+    together = near.join(likely, ["entity", "term"], "left_semi").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     share = F.col("n_both") / F.col("n_term")
-    return (together.where(F.col("contexts") >= min_contexts).join(everywhere, "term").join(known, "entity")
+    return (together.join(everywhere, "term").join(known, "entity")
             .withColumn("bits", F.log2(share * total / F.col("n_entity")))
             .where((share >= min_share) & (F.col("bits") >= min_bits)).groupBy("term").agg(F.max("bits").alias("bits")))
 
@@ -160,7 +193,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A term discloses an identifier if it stands beside it in ``min_contexts``
     different surroundings, at least
     ``min_share`` of its occurrences in the corpus do, and it tells ``min_bits``. Surroundings that
-    share all but ``min_novelty`` of their words are copies and prove nothing. Null and empty texts have
+    share all but ``min_novelty`` of their words are copies and count once, however many there are. Null and empty texts have
     no spans.
     """
     rows = corpus(docs, id_col, text_col)
@@ -169,15 +202,10 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _scan, "doc_id long, row long, " + ", ".join(f"n_{k} long" for k in KINDS)
         + ", base_spans string, near array<struct<entity:string,context:bigint,term:string>>"), "identifiers")
     near = found.select(F.explode("near").alias("x")).select("x.*")
-    # Edited copies of one passage bring an identifier hardly any new company; independent texts do.
-    n, pairs = F.countDistinct("context"), F.countDistinct("context", "term")
-    novelty = (F.countDistinct("term") * n / pairs - 1) / (n - 1)
-    varied = stored(near.groupBy("entity").agg(n.alias("n"), F.when(n > 1, novelty).alias("novelty"))
-                    .where((F.col("n") >= min_contexts) & (F.col("novelty") >= min_novelty)).select("entity"), "varied")
-    likely = near.join(varied, "entity", "left_semi").groupBy("entity", "term").agg(F.countDistinct("context").alias("n")).where(F.col("n") >= min_contexts)
+    likely = stored(companions(near, min_contexts, min_novelty), "companions")
     flags, terms = marked(likely), None
     if flags is not None:
-        terms = stored(disclosing_terms(near, varied, term_counts(numbered, flags), min_contexts, min_share, min_bits), "disclosing")
+        terms = stored(disclosing_terms(near, likely, term_counts(numbered, flags), min_share, min_bits), "disclosing")
         flags = marked(terms)
     if flags is None:
         return found.select("doc_id", *(f"n_{k}" for k in KINDS), "base_spans", F.col("base_spans").alias("spans"))

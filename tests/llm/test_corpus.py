@@ -227,6 +227,19 @@ def test_personal_data(spark):
     assert found[30].spans == ""
 
 
+def test_frequent_identifiers_still_disclose(spark):
+    """A made-up name beside a made-up address, in many texts that draw on the same few words."""
+    rnd = random.Random(6)
+    words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in ("lm", "rt", "sk", "nd")]
+    def some():
+        return " ".join(rnd.choices(words, k=5))
+    rows = [(i, f"{some()} Zorvane zor@example.com {some()}") for i in range(400)]
+    rows += [(1000 + i, f"{some()} q{i}@example.org {some()}") for i in range(800)]
+    rows += [(2000 + i, f"copied passage by Quelmar at quel@example.com about the same old matter {i}") for i in range(50)]
+    found = personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(("term:" in r.spans) == (r.doc_id < 400) for r in found)
+
+
 def test_empty_tables(empty):
     assert exact_copies(empty).count() == mix_sources(empty).count() == rule_ledger(empty).count() == 0
     assert near_groups(empty).count() == remove_repeated(empty).count() == personal_spans(empty).count() == 0
