@@ -96,3 +96,20 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all documents, with the one of each that stays."""
     from ledgerline.llm.near_copies import near_groups
     return near_groups(read(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark item, and which items those are."""
+    from ledgerline.llm.passage_index import find_items, index_documents
+    found = find_items(index_documents(read(spark, tables_dir, "documents")), read(spark, tables_dir, "benchmark"))
+    exact = F.filter("matches", lambda m: m["exact"])
+    items = F.array_sort(F.array_distinct(F.transform(exact, lambda m: m["item_id"])))
+    spans = F.array_sort(F.transform(exact, lambda m: F.struct(m["first"], m["last"])))
+    # Words in any of the matches: each, in order, adds what lies beyond the ones before it.
+    hit = F.aggregate(spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")), lambda a, s: F.struct(
+        (a["n"] + F.greatest(s["last"] - F.greatest(s["first"], a["upto"]), F.lit(0))).alias("n"),
+        F.greatest(a["upto"], s["last"]).alias("upto")), lambda a: a["n"].cast("long"))
+    near = F.array_distinct(F.transform(F.filter("matches", lambda m: ~m["exact"]), lambda m: m["item_id"]))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size(items) > 0).alias("contaminated"), F.size(near).cast("long").alias("n_near_items"))
