@@ -26,7 +26,7 @@ from ledgerline.llm.common import corpus, slices, stored
 TERM_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 DOCUMENTS = b""                             # the "term" of a segment's row on its documents
 GAP = 64                                    # free places between documents: no match reaches across
-ITEM_BYTES = 32 << 20                       # text of the items that are searched for at once
+ITEM_BYTES = 16 << 20                       # text of the items that are searched for at once
 STARTS_AT_ONCE = 2_000_000
 
 POSTINGS = "segment long, term binary, places array<int>, doc_ids array<long>"
@@ -202,7 +202,8 @@ def find_items(index: DataFrame, items: DataFrame, width: int = 10, slack: int =
         windows = Windows.cut(ids, texts, width)
         sent = spark.sparkContext.broadcast(windows)
         terms = pa.concat_arrays([windows.terms, pa.array([DOCUMENTS], pa.binary())])
-        rows = index.join(spark.createDataFrame(pa.table({"term": terms})), "term", "left_semi")
+        # At most a block of items, so the index need not be shuffled to meet its terms.
+        rows = index.join(F.broadcast(spark.createDataFrame(pa.table({"term": terms}))), "term", "left_semi")
         found.append(rows.groupBy("segment").applyInArrow(_search(lambda sent=sent: sent.value, slack), FOUND))
     if len(found) == 1:
         return found[0].select("doc_id", "n_words", "matches")
