@@ -26,7 +26,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the stored table."""
     write_table(df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
