@@ -7,6 +7,7 @@ backfill, which gives the same table as replaying the scheduled runs.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,12 @@ from ledgerline.sources.raw import RawTables
 
 
 class RetailModels:
-    def __init__(self, spark: SparkSession, raw_dir: str, config: RetailConfig | None = None):
+    def __init__(self, spark: SparkSession, raw_dir: str, config: RetailConfig | None = None,
+                 before: dt.datetime | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.config = config or RetailConfig()
-        self.raw = RawTables(spark, raw_dir)
+        self.raw = RawTables(spark, raw_dir, before)
 
     # ---- staging ----------------------------------------------------------
     @cached_property

@@ -23,8 +23,8 @@ from ledgerline.plans import checks as chk
 from ledgerline.plans import dimensions as dims
 from ledgerline.plans import approx, facts, jobs, marts, ml, monitoring, orders
 from ledgerline.plans.incremental import (
-    changed_orders, frozen, keys_past_mark, merge_changes, merged_rows, run_incremental,
-    run_sales_incremental, visible_before,
+    changed_orders, frozen, merge_changes, merged_rows, run_incremental, run_inventory_incremental,
+    run_payments_incremental, run_sales_incremental,
 )
 from ledgerline.plans.models import RetailModels
 from ledgerline.plans.snapshots import run_snapshots
@@ -410,28 +410,15 @@ def fact_sales_changed_orders(spark, raw_dir):
 def fact_payments_incremental(spark, raw_dir, store=None):
     m = models(spark, raw_dir)
     root = store or new_work_dir(spark, "fact_payments_incremental")
-    pay = m.stg_payments
-
-    def build(t, mark):
-        return facts.fact_payments(keys_past_mark(visible_before(pay, t), "payment_id",
-                                                  "payment_date", mark))
-
-    return run_incremental(spark, build, "payment_id", "payment_date", m.config.runs,
-                           os.path.join(root, "target"))
+    return run_payments_incremental(spark, m.stg_payments, m.config.runs, os.path.join(root, "target"))
 
 
 def fact_inventory_incremental(spark, raw_dir, store=None):
     m = models(spark, raw_dir)
     root = store or new_work_dir(spark, "fact_inventory_incremental")
     _, prod, store_keys = _final_dims(spark, m, root)
-    inv = m.stg_inventory
-
-    def build(t, mark):
-        return facts.fact_inventory(keys_past_mark(visible_before(inv, t), "inventory_id",
-                                                   "last_updated", mark), store_keys, prod)
-
-    return run_incremental(spark, build, "inventory_id", "last_updated", m.config.runs,
-                           os.path.join(root, "target"))
+    return run_inventory_incremental(spark, m.stg_inventory, store_keys, prod, m.config.runs,
+                                     os.path.join(root, "target"))
 
 
 def late_rows_reload(spark, raw_dir, lookback=dt.timedelta(days=60)):

@@ -8,10 +8,14 @@ Catalyst.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.functions import ts_lit
 
 SYNC_COL = "_synced_at"
 
@@ -58,15 +62,26 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return df.select(*RAW_COLUMNS[table], SYNC_COL)
 
 
+# Lookup tables that are landed whole; their sync times say nothing about when a row was known.
+WHOLE_TABLES = ("raw_categories", "raw_suppliers", "raw_stores")
+
+
 @dataclass
 class RawTables:
-    """Lazy access to the raw tables of one folder, by attribute or name."""
+    """Lazy access to the raw tables of one folder, by attribute or name.
+
+    With ``before``, the append logs hold only rows synced before that time.
+    """
 
     spark: SparkSession
     raw_dir: str
+    before: dt.datetime | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, table)
+        df = read_raw(self.spark, self.raw_dir, table)
+        if self.before is None or table in WHOLE_TABLES:
+            return df
+        return df.where(F.col(SYNC_COL) < ts_lit(self.before))
 
     def __getattr__(self, name: str) -> DataFrame:
         table = name if name.startswith("raw_") else f"raw_{name}"
