@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from ledgerline.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+BITMAP_BYTES = 256 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -45,6 +47,38 @@ def stored_by_block(df: DataFrame, parts: int) -> tuple[DataFrame, str]:
     return spark.table(name), name
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``doc``, a struct of all columns, and ``row``, a number that is the same in every read.
+
+    The number joins that of the row's file with its place there, so rows that
+    repeat an id stay apart, and no column name can clash. Documents that do not
+    come from files are stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), place["file_path"].alias("file"),
+                           place["row_index"].alias("at"))
+    except AnalysisException:
+        return numbered(stored(docs, "documents"))
+    files = stored(rows.select("file").distinct().withColumn("number", F.monotonically_increasing_id()), "files")
+    return rows.join(files, "file").select("doc", F.shiftleft("number", 34).bitwiseOR(F.col("at")).alias("row"))
+
+
+def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents of ``rows``, as ``numbered`` gives them, whose number is in ``kept``.
+
+    The numbers travel as bitmaps, a bit for each row, so the texts are not
+    shuffled. Beyond ``BITMAP_BYTES`` Spark joins the two sides by key instead.
+    """
+    bit, part = F.bitmap_bit_position("row"), F.bitmap_bucket_number("row")
+    bits = stored(kept.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits")), "kept-rows")
+    if bits.count() * 4096 <= BITMAP_BYTES:
+        bits = F.broadcast(bits)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8 + 1).cast("int"), 1)), 16, 10).cast("int")
+    chosen = F.expr("shiftright(byte, cast(bitmap_bit_position(row) % 8 as int)) & 1") == 1
+    return rows.withColumn("part", part).join(bits, "part").withColumn("byte", byte).where(chosen).select("doc.*")
+
+
 def remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a split that never changes."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(0)) % divisor

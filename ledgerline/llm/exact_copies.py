@@ -31,8 +31,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")), "fingerprints")
 
     lengths = stored(rows.groupBy("length").count().where("count > 1").select("length"), "lengths")
-    prefixes = stored(rows.groupBy("length", "prefix").count().where("count > 1")
-                      .join(lengths, "length", "left_semi").select("length", "prefix"), "prefixes")
+    prefixes = stored(rows.join(lengths, "length", "left_semi").groupBy("length", "prefix").count()
+                      .where("count > 1").select("length", "prefix"), "prefixes")
     survivors = stored(rows.join(prefixes, ["length", "prefix"], "left_semi"), "survivors")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     groups = stored(survivors.groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("n"))

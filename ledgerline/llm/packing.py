@@ -78,12 +78,13 @@ def word_ids(tokenizer: str, most: int) -> WordIds:
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, id_col: str = "doc_id",
-               text_col: str = "text", end_id: int = 0, cached_words: int = CACHED_WORDS) -> DataFrame:
+               text_col: str = "text", end_id: int = 0, cached_words: int = CACHED_WORDS, tokens: bool = False) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut those longer than ``size``.
 
     ``tokenizer`` is the content of a tokenizer file; tasks get it by broadcast.
     A null or empty text is the end id alone. Each Python worker remembers the ids
     of up to twice ``cached_words`` words; fewer take less memory and more time.
+    With ``tokens``, each piece comes with its ids.
     """
     shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), pack_ids([end_id])
 
@@ -95,13 +96,16 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, id_col: str =
                 ids += end
                 for i, at in enumerate(range(0, len(ids), 4 * size)):
                     piece = ids[at:at + 4 * size]
-                    rows.append((doc, i, at // 4, len(piece) // 4, zlib.crc32(piece)))
-            columns = zip(*rows)
+                    rows.append((doc, i, at // 4, len(piece) // 4, zlib.crc32(piece), piece))
+            *columns, pieces = zip(*rows)
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            arrays = {name: pa.array(c, k) for name, c, k in zip(["doc_id", "piece", "start", "length", "ids_crc32"], columns, kinds)}
+            if tokens:
+                ends = np.cumsum([0, *columns[3]]).astype(np.int32)
+                arrays["tokens"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pieces), "<i4"))
+            yield pa.RecordBatch.from_pydict(arrays)
 
-    return corpus(docs, id_col, text_col).mapInArrow(run, PIECE)
+    return corpus(docs, id_col, text_col).mapInArrow(run, f"{PIECE}, tokens array<int>" if tokens else PIECE)
 
 
 def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
@@ -197,3 +201,17 @@ def pack(pieces: DataFrame, size: int = 2048, slack: int = 8, group: int = 20_00
 
     numbered = whole.select("members", F.monotonically_increasing_id().alias("sequence_id"))
     return numbered.mapInArrow(place, f"{PIECE}, sequence_id long, offset long")
+
+
+def packed_tokens(docs: DataFrame, tokenizer: str, size: int = 2048, id_col: str = "doc_id", text_col: str = "text",
+                  cached_words: int = CACHED_WORDS) -> DataFrame:
+    """Pack documents and return the token ids of every sequence.
+
+    One row for each piece: its document, its ``tokens``, and its ``offset`` in
+    the sequence ``sequence_id``. Only the pieces' lengths are packed; the ids
+    meet their places at the end.
+    """
+    pieces = cut_pieces(docs, tokenizer, size, id_col, text_col, cached_words=cached_words, tokens=True)
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack(pieces.withColumn("doc_id", F.col("number")).drop("number", "tokens"), size)
+    return pieces.join(placed.select(F.col("doc_id").alias("number"), "sequence_id", "offset"), "number").drop("number")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import WORD, corpus, stored
@@ -36,27 +36,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, cap
         "most", F.coalesce(F.col("common.rate") * F.col("weight"), F.col("most"))).alias("target"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, cap: float = 2.0) -> DataFrame:
-    """Decide how many words of each document a weighted mix takes.
+def measured(docs: DataFrame, id_col: str, text_col: str, source_col: str, *more: Column) -> DataFrame:
+    """What decides on each document: its source, its words and a hash of its id."""
+    rows = corpus(docs, id_col, text_col, F.col(source_col).cast("string").alias("source"), *more)
+    return rows.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"),
+                       F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - LEVEL_BITS * LEVELS).alias("hash"),
+                       *[F.col(c) for c in rows.columns[3:]])
 
-    Each source takes all its documents as often as its target holds its size,
-    then once more those whose hash lies below a threshold. The threshold comes
-    from sums of words by source and hash bucket: the bucket in which the
-    target is reached is the only one split further, three levels of 4,096
-    buckets deep. No rows are sorted or gathered. Documents in the last bucket,
-    nearly always one, are taken in part, so a source meets its target to
-    within a word for each of them.
 
-    Returns one row per input row: ``doc_id``, ``size``, ``source_size``,
-    ``target`` and ``taken``. Null and empty texts have size 0 and take
-    nothing. Null sources form one source. Repeated rows count separately and
-    get the same decision.
-    """
+def mix_plan(rows: DataFrame, weights: tuple[int, ...], share: float, cap: float) -> DataFrame:
+    """For each source its target, how often it is taken whole, and the threshold for the rest."""
     bits = LEVEL_BITS * LEVELS
-    rows = corpus(docs, id_col, text_col, F.col(source_col).cast("string").alias("source"))
-    rows = stored(rows.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"),
-                              F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits).alias("hash")), "sizes")
     targets = stored(source_targets(rows, weights, share, cap), "targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     edge = stored(targets.select("source", F.lit(0).cast("long").alias("bucket"),
@@ -73,27 +63,53 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       .groupBy("source").agg(F.min(F.struct("bucket", (F.col("left") - F.col("sum") + F.col("held")).alias("left"),
                                                             "held")).alias("b"))
                       .select("source", "b.*"), "edge")
-    plan = stored(targets.alias("t").join(edge.alias("e"), F.col("t.source").eqNullSafe(F.col("e.source")), "left")
+    return stored(targets.alias("t").join(edge.alias("e"), F.col("t.source").eqNullSafe(F.col("e.source")), "left")
                   .select("t.*", whole.cast("long").alias("whole"), "bucket", "left", "held"), "mix-plan")
+
+
+def with_taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Measured rows with their source's plan and ``taken``, the words that the mix takes of each."""
     more = (F.when(F.col("hash") < F.col("bucket"), F.col("size"))
             .when(F.col("hash") == F.col("bucket"), F.floor(F.col("size") * F.col("left") / F.col("held"))).otherwise(0))
     return (rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("whole") * F.col("size") + more).cast("long").alias("taken")))
+            .withColumn("taken", (F.col("whole") * F.col("size") + more).cast("long")))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, cap: float = 2.0) -> DataFrame:
+    """Decide how many words of each document a weighted mix takes.
+
+    Each source takes all its documents as often as its target holds its size,
+    then once more those whose hash lies below a threshold. The threshold comes
+    from sums of words by source and hash bucket: the bucket in which the
+    target is reached is the only one split further, three levels of 4,096
+    buckets deep. No rows are sorted or gathered. Documents in the last bucket,
+    nearly always one, are taken in part, so a source meets its target to
+    within a word for each of them.
+
+    Returns one row per input row: ``doc_id``, ``size``, ``source_size``,
+    ``target`` and ``taken``. Null and empty texts have size 0 and take
+    nothing. Null sources form one source. Repeated rows count separately and
+    get the same decision.
+    """
+    rows = stored(measured(docs, id_col, text_col, source_col), "sizes")
+    return with_taken(rows, mix_plan(rows, weights, share, cap)).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def take_words(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, with its own columns.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, cap: float = 2.0) -> DataFrame:
+    """The mixed corpus: each document as often as ``mix_sources`` takes it, with its own columns.
 
     A document that is taken in part comes with its leading words for that part.
+    Only sizes are stored and summed; the texts are read once more, and each row
+    decides for itself by its source's plan.
     """
-    chosen = stored(mix.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"),
-                                                  F.col("taken").alias("_taken")).distinct(), "taken")
-    copies = F.expr("transform(sequence(0, cast((_taken - 1) div _size as int)), i -> least(_size, _taken - i * _size))")
-    words = F.split(F.col(text_col), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("_part").cast("int")), "")
-    size = F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0))
-    return (docs.join(chosen, docs[id_col].cast("long").eqNullSafe(F.col("_id")) & (size == F.col("_size")))
-            .withColumn("_part", F.explode(copies))
-            .withColumn(text_col, F.when(F.col("_part") < F.col("_size"), cut).otherwise(F.col(text_col)))
-            .select(*docs.columns))
+    plan = mix_plan(stored(measured(docs, id_col, text_col, source_col), "sizes"), weights, share, cap)
+    rows = with_taken(measured(docs, id_col, text_col, source_col, F.struct(*[docs[c] for c in docs.columns]).alias("doc")), plan)
+    copies = F.expr("transform(sequence(0, cast((taken - 1) div size as int)), i -> least(size, taken - i * size))")
+    text = F.col("doc")[text_col]
+    words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), "")
+    return (rows.where("taken > 0").select("doc", "size", F.explode(copies).alias("part"))
+            .select(*[F.when(F.col("part") < F.col("size"), cut).otherwise(text).alias(c) if c == text_col else F.col("doc")[c].alias(c)
+                      for c in docs.columns]))

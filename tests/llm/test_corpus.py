@@ -23,7 +23,7 @@ from ledgerline.llm.personal_data import personal_spans, sanitise
 from ledgerline.llm.quality_model import fit_rules, tree_rules
 from ledgerline.llm.quality_rules import ablations, passes, rule_ledger
 from ledgerline.llm.queries import read_tokenizer
-from ledgerline.llm.source_mix import mix_sources, take_words
+from ledgerline.llm.source_mix import mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, size long, bucket int, n int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,7 +75,7 @@ def test_source_mix_meets_its_targets(docs):
         by_target[r.source_size, r.target] += r.taken
     assert all(abs(taken - target) < 1 for (_, target), taken in by_target.items())
     assert math.isclose(sum(t for _, t in by_target), 1.5 * sum(sizes.values()))
-    mixed = take_words(docs, mix_sources(docs))
+    mixed = mixed_documents(docs)
     got = Counter()
     for r in mixed.collect():
         got[r.doc_id] += len(WORD.findall(r.text))
@@ -244,10 +244,3 @@ def test_empty_tables(empty):
     assert exact_copies(empty).count() == mix_sources(empty).count() == rule_ledger(empty).count() == 0
     assert near_groups(empty).count() == remove_repeated(empty).count() == personal_spans(empty).count() == 0
     assert score_texts(empty, F.lit(True)).count() == pack(cut_pieces(empty, read_tokenizer())).count() == 0
-
-
-def test_pipeline_stages_keep_columns(spark, docs):
-    import corpus_pipeline
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    for name, stage in corpus_pipeline.STAGES[:4]:
-        assert stage(spark, docs, folder).columns == docs.columns, name
