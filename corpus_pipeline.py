@@ -1,7 +1,8 @@
 """A training corpus from raw documents, stage by stage.
 
 Each stage takes all that the one before it kept and is stored before the next
-begins, so a failed run loses one stage at most.
+begins, so a failed run loses one stage at most. Documents are told apart by row,
+not by id, and an empty table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -9,47 +10,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import stored
+from ledgerline.llm.common import keep_rows, numbered, stored
 from ledgerline.llm.exact_copies import exact_copies
 from ledgerline.llm.near_copies import near_groups
-from ledgerline.llm.packing import cut_pieces, pack
+from ledgerline.llm.packing import packed_tokens
 from ledgerline.llm.queries import read, read_tokenizer
 from ledgerline.llm.quality_rules import passes, rule_ledger
-from ledgerline.llm.source_mix import mix_sources, take_words
+from ledgerline.llm.source_mix import mixed_documents
 
 # Executors still hold memory of the earlier stages when packing begins.
 CACHED_WORDS = 100_000
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is in ``ids``, with their own columns."""
-    ids = stored(ids.select(F.col("doc_id").alias("_id")), "kept-ids")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
-
-
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the current rule policy."""
-    return keep(docs, rule_ledger(docs).where(passes(2)))
+    """Drop the documents that fail the current rule policy; null and empty texts fail it."""
+    rows = numbered(docs)
+    ledger = rule_ledger(rows.select("row", "doc.text"), id_col="row")
+    return keep_rows(rows, ledger.where(passes(2)).select(F.col("doc_id").alias("row")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts, and one of rows repeated with id and text."""
-    return keep(docs, exact_copies(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    """Keep one row of each group of equal texts, whatever their ids."""
+    rows = numbered(docs)
+    copies = exact_copies(rows.select("row", "doc.text"), id_col="row")
+    return keep_rows(rows, copies.where("kept").select(F.col("doc_id").alias("row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    return keep(docs, near_groups(docs, width=5, percent=80).where("kept"))
+    """Keep one row of each group of near copies: five-word shingles, similarity 0.8 or more."""
+    rows = numbered(docs)
+    groups = near_groups(rows.select("row", "doc.text"), width=5, percent=80, id_col="row")
+    return keep_rows(rows, groups.where("kept").select(F.col("doc_id").alias("row")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, keep or leave out documents so that each source reaches its target."""
-    return take_words(docs, mix_sources(docs))
+    """Repeat, keep or leave out documents so that each source, null included, reaches its target."""
+    return mixed_documents(docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 tokens."""
-    return pack(cut_pieces(docs, read_tokenizer(), cached_words=CACHED_WORDS))
+    """Tokenise the documents and pack them into sequences of 2,048 tokens, returned with their ids."""
+    return packed_tokens(docs, read_tokenizer(), cached_words=CACHED_WORDS)
 
 
 STAGES = [
