@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,13 @@ from ledgerline.llm.common import corpus, slices, stored
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
+_IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
-BITS = 1 << 20
+FLAGS = 1 << 20, 1 << 26                     # least and most flags in a table of terms
+_MIX = np.random.default_rng(7).integers(1, 2**63, 32, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+REACH = 200                                 # characters to each side of an identifier that are its surroundings
 
 Span = tuple[str, int, int]
 
@@ -68,23 +69,29 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def _contexts(text: str, spans: list[Span], reach: int = 60) -> Iterator[tuple[str, int, str]]:
-    """For each identifier: its value, a hash of what surrounds it, and a nearby term."""
+def _marks(words: list[str]) -> list[int]:
+    """Hashes that sets of words share if they are nearly equal: each joins eight smallest hashes."""
+    hashes = np.array([zlib.crc32(w.encode()) for w in words], np.uint64)
+    lowest = (hashes[:, None] * _MIX >> np.uint64(32)).min(axis=0)
+    return [zlib.crc32(lowest[i:i + 8].tobytes()) for i in range(0, len(_MIX), 8)]
+
+
+def _surroundings(text: str, spans: list[Span]) -> Iterator[dict]:
+    """For each identifier: its value, marks of the words around it, and the terms among them."""
     for kind, start, end in spans:
-        around = text[max(0, start - reach):start].partition(" ")[2] + " | " + text[end:end + reach].rpartition(" ")[0]
+        around = (text[max(0, start - REACH):start].partition(" ")[2] + " | " + text[end:end + REACH].rpartition(" ")[0]).lower()
         value = f"{kind}:{re.sub('[^0-9a-z@.]', '', text[start:end].lower())}"
-        for term in {m[0].lower() for m in _TERM.finditer(around)}:
-            yield value, zlib.crc32(around.encode()), term
+        yield {"entity": value, "marks": _marks(around.split()), "terms": list({m[0] for m in _TERM.finditer(around)})}
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    beside = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("term", pa.string())]))
+    beside = pa.list_(pa.struct([("entity", pa.string()), ("marks", pa.list_(pa.int64())), ("terms", pa.list_(pa.string()))]))
     for part in slices(batches):
         spans, near = [], []
         for raw in part.column("text").to_pylist():
             text = raw.decode()
             spans.append(found := identifiers(text))
-            near.append([dict(zip(("entity", "context", "term"), x)) for x in _contexts(text, found)])
+            near.append(list(_surroundings(text, found)))
         counts = [pa.array([sum(k == kind for k, _, _ in s) for s in spans], pa.int64()) for kind in KINDS]
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), part.column("row"), *counts, pa.array(map(written, spans), pa.string()), pa.array(near, beside)],
@@ -92,30 +99,30 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def marked(terms: DataFrame) -> np.ndarray | None:
-    """A table of ``BITS`` flags, set at the hashes of some terms; None without any.
+    """A table of flags, set at the hashes of some terms; None without any.
 
-    Its size is the same however many terms there are. Other terms can share a
-    flag, so a join settles which are meant.
+    It has at least eight flags for each term, up to the most that a task should
+    hold. Other terms can share a flag, so a join settles which are meant.
     """
-    hashes = terms.select((F.crc32(F.col("term").cast("binary")) % BITS).cast("int")).distinct().collect()
-    if not hashes:
+    hashes = terms.select(F.crc32(F.col("term").cast("binary")).alias("hash")).distinct().toArrow()["hash"].to_numpy()
+    if not len(hashes):
         return None
-    flags = np.zeros(BITS, bool)
-    flags[[x for (x,) in hashes]] = True
+    flags = np.zeros(min(FLAGS[1], max(FLAGS[0], 1 << (8 * len(hashes)).bit_length())), bool)
+    flags[hashes % len(flags)] = True
     return flags
 
 
 def _terms(text: str, flags: np.ndarray) -> Iterator[tuple[str, int, int]]:
     for m in _TERM.finditer(text):
-        if flags[zlib.crc32((term := m[0].lower()).encode()) % BITS]:
+        if flags[zlib.crc32((term := m[0].lower()).encode()) % len(flags)]:
             yield term, *m.span()
 
 
 def term_counts(docs: DataFrame, flags: np.ndarray) -> DataFrame:
-    """How often each flagged term occurs in the corpus: ``term, n_term``."""
+    """In how many documents each flagged term occurs: ``term, n_term``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = Counter(term for raw in part.column("text").to_pylist() for term, _, _ in _terms(raw.decode(), flags))
+            found = Counter(term for raw in part.column("text").to_pylist() for term in {t for t, _, _ in _terms(raw.decode(), flags)})
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["term", "n"])
 
     return docs.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
@@ -134,84 +141,61 @@ def term_places(docs: DataFrame, flags: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "row long, term string, start int, stop int")
 
 
-def different_surroundings(least: int, min_novelty: float):
-    """Function that keeps, for each identifier and term, up to ``least`` surroundings that are no copies of each other.
+def companions(near: DataFrame, min_contexts: int) -> DataFrame:
+    """Terms beside an identifier in enough different surroundings: ``entity, term``.
 
-    What it keeps of several parts can be put together and given to it again, so
-    no task ever holds all surroundings of a frequent identifier.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: defaultdict[tuple[str, str], list[frozenset[str]]] = defaultdict(list)
-        for batch in batches:
-            for entity, terms, words in zip(*(batch.column(c).to_pylist() for c in ("entity", "terms", "words"))):
-                words = frozenset(words)
-                for term in terms:
-                    known = kept[entity, term]
-                    if len(known) < least and all(1 - 2 * len(words & x) / (len(words) + len(x)) >= min_novelty for x in known):
-                        known.append(words)
-        rows = ((entity, [term], list(words)) for (entity, term), known in kept.items() for words in known)
-        while part := list(islice(rows, 10_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*part), (pa.string(), pa.list_(pa.string()), pa.list_(pa.string())))],
-                                             ["entity", "terms", "words"])
-    return run
-
-
-def companions(near: DataFrame, min_contexts: int, min_novelty: float) -> DataFrame:
-    """Terms beside an identifier in enough surroundings, copies counted once: ``entity, term``."""
-    often = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("n")).where(F.col("n") >= min_contexts).select("entity").distinct()
-    around = near.join(often, "entity", "left_semi").groupBy("entity", "context").agg(F.array_sort(F.collect_set("term")).alias("words"))
-    keep, kind = different_surroundings(min_contexts, min_novelty), "entity string, terms array<string>, words array<string>"
-    some = stored(around.select("entity", F.col("words").alias("terms"), "words").mapInArrow(keep, kind), "surroundings")
-    return (some.repartition("entity", "terms").mapInArrow(keep, kind).groupBy("entity", F.col("terms")[0].alias("term"))
-            .agg(F.count("*").alias("n")).where(F.col("n") >= min_contexts).select("entity", "term"))
-
-
-def disclosing_terms(near: DataFrame, likely: DataFrame, everywhere: DataFrame, min_share: float, min_bits: float) -> DataFrame:
-    """Terms that tell which of some identifiers is near: ``term, bits``.
-
-    ``bits`` is the pointwise mutual information of term and identifier: the
-    binary logarithm of how much likelier the identifier is beside the term than
-    in any place where some identifier stands.
+    Their number is the inverse chance that two of them share a mark. Copies
+    share most marks, edited or not, so they count about once, in whatever order
+    and number they come.
     """
-    places = near.select("entity", "context").distinct()
-    known, total = places.groupBy("entity").agg(F.count("*").alias("n_entity")), places.count()
-    together = near.join(likely, ["entity", "term"], "left_semi").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    share = F.col("n_both") / F.col("n_term")
-    return (together.join(everywhere, "term").join(known, "entity")
-            .withColumn("bits", F.log2(share * total / F.col("n_entity")))
-            .where((share >= min_share) & (F.col("bits") >= min_bits)).groupBy("term").agg(F.max("bits").alias("bits")))
+    often = near.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= min_contexts)
+    each = near.join(often, "entity", "left_semi").select("entity", "marks", F.explode("terms").alias("term"))
+    marks = each.select("entity", "term", F.posexplode("marks").alias("which", "mark")).groupBy(
+        "entity", "term", "which", "mark").agg(F.count("*").cast("double").alias("n"))
+    alike = marks.groupBy("entity", "term", "which").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n") / F.sum("n")).alias("alike"))
+    return (alike.groupBy("entity", "term").agg(F.avg("alike").alias("alike"))
+            .where(F.col("alike") * min_contexts <= 1 + 1e-9).select("entity", "term"))
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_contexts: int = 5, min_share: float = 0.5, min_bits: float = 1.0,
-                   min_novelty: float = 0.2) -> DataFrame:
+                   min_contexts: int = 5, min_share: float = 0.5, min_bits: float = 1.0) -> DataFrame:
     """Find what identifies people in every whole text.
 
     Returns one row per input row: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``,
     ``n_phone``, ``base_spans`` (direct identifiers) and ``spans`` (those and
     disclosing terms), each ``kind:start:end`` in code points, joined by commas.
-    A term discloses an identifier if it stands beside it in ``min_contexts``
-    different surroundings, at least
-    ``min_share`` of its occurrences in the corpus do, and it tells ``min_bits``. Surroundings that
-    share all but ``min_novelty`` of their words are copies and count once, however many there are. Null and empty texts have
-    no spans.
+
+    A term discloses an identifier if at least ``min_share`` of the documents
+    that hold the term hold the identifier too, and if that tells at least
+    ``min_bits``: the binary logarithm of how much likelier the identifier is
+    there than in any document. Candidates stand near the identifier in
+    ``min_contexts`` different surroundings. Copies of a surrounding count about
+    once, and repeated rows are one document. Null and empty texts have no spans.
     """
     rows = corpus(docs, id_col, text_col)
     numbered = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     found = stored(numbered.mapInArrow(
         _scan, "doc_id long, row long, " + ", ".join(f"n_{k} long" for k in KINDS)
-        + ", base_spans string, near array<struct<entity:string,context:bigint,term:string>>"), "identifiers")
-    near = found.select(F.explode("near").alias("x")).select("x.*")
-    likely = stored(companions(near, min_contexts, min_novelty), "companions")
-    flags, terms = marked(likely), None
-    if flags is not None:
-        terms = stored(disclosing_terms(near, likely, term_counts(numbered, flags), min_share, min_bits), "disclosing")
-        flags = marked(terms)
-    if flags is None:
-        return found.select("doc_id", *(f"n_{k}" for k in KINDS), "base_spans", F.col("base_spans").alias("spans"))
-    places = stored(term_places(numbered, flags), "term-places").join(terms, "term").groupBy("row").agg(
-        F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("places"))
-    extra = stored(places.select("row", F.array_join(F.transform("places", lambda p: F.concat_ws(
+        + ", base_spans string, near array<struct<entity:string,marks:array<bigint>,terms:array<string>>>"), "identifiers")
+    base = found.select("doc_id", *(f"n_{k}" for k in KINDS), "base_spans", F.col("base_spans").alias("spans"))
+    near = found.select("row", F.explode("near").alias("x")).select("row", "x.*")
+    likely = stored(companions(near, min_contexts), "companions")
+    if (flags := marked(likely)) is None:
+        return base
+    holders = stored(near.select("row", "entity").distinct(), "holders")
+    # A term in more documents than the share allows is out, before any of its places is looked up.
+    likely = stored(likely.join(term_counts(numbered, flags), "term").join(
+        holders.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity").where(F.col("n_entity") >= min_share * F.col("n_term")), "rare")
+    if (flags := marked(likely)) is None:
+        return base
+    places = stored(term_places(numbered, flags), "term-places")
+    together = (places.select("row", "term").distinct().join(likely, "term").join(holders, ["row", "entity"], "left_semi")
+                .groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both")))
+    share = F.col("n_both") / F.col("n_term")
+    disclosing = stored(together.where((share >= min_share) & (F.log2(share * found.count() / F.col("n_entity")) >= min_bits))
+                        .select("term").distinct(), "disclosing")
+    extra = places.join(disclosing, "term").groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("places"))
+    extra = stored(extra.select("row", F.array_join(F.transform("places", lambda p: F.concat_ws(
         ":", F.lit("term"), p["start"].cast("string"), p["stop"].cast("string"))), ",").alias("more")), "term-spans")
     return (found.join(extra, "row", "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), "base_spans",
@@ -219,11 +203,12 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def sanitise(text: str, spans: str) -> str:
-    """Replace identifiers by their kind, such as ``<email>``, and remove disclosing terms."""
+    """Generalise identifiers to their kind and names to ``<name>``; remove other disclosing terms."""
     places = sorted((int(s), int(e), k) for k, s, e in (x.split(":") for x in spans.split(",") if x))
     out, end = [], 0
     for start, stop, kind in places:
         if start >= end:
-            out += [text[end:start], "" if kind == "term" else f"<{kind}>"]
+            kind = ("name" if text[start].isupper() else "") if kind == "term" else kind
+            out += [text[end:start], kind and f"<{kind}>"]
         end = max(end, stop)
     return "".join(out) + text[end:]

@@ -223,7 +223,7 @@ def test_personal_data(spark):
     found = {r.doc_id: r for r in personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[20].base_spans == "ip:52:62,card:26:45,phone:5:22" and (found[22].n_email, found[23].n_email, found[21].spans) == (1, 0, "")
     assert found[0].spans == found[0].base_spans + ",term:10:17"          # only the name tells whose address it is
-    assert sanitise(rows[0][1], found[0].spans) == "note aaaa  writes from <email> about sssss today"
+    assert sanitise(rows[0][1], found[0].spans) == "note aaaa <name> writes from <email> about sssss today"
     assert found[30].spans == ""
 
 
