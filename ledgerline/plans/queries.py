@@ -26,6 +26,7 @@ from ledgerline.plans.incremental import (
     changed_orders, frozen, merge_changes, merged_rows, run_incremental, run_inventory_incremental,
     run_payments_incremental, run_sales_incremental,
 )
+from ledgerline.plans.mart_changes import keep_marts
 from ledgerline.plans.models import RetailModels
 from ledgerline.plans.snapshots import run_snapshots
 from ledgerline.session import new_work_dir
@@ -294,17 +295,17 @@ def orders_without_payment(spark, raw_dir):
 
 # ---- checks ------------------------------------------------------------------
 
-# Histories that each checked model joins.
-_CHECK_INPUTS = {"fact_sales": ["dim_customer", "dim_product"], "fact_inventory": ["dim_product"],
-                 "dim_customer": []}
-
-
 def _check(spark, raw_dir, name):
-    """A check's violating rows; its PASS or FAIL summary row is stored beside them."""
+    """A check's violating rows; its PASS or FAIL summary row is stored beside them.
+
+    Dimension keys neither add nor remove a fact row, so the checks read the
+    facts without them.
+    """
     table, violations = chk.MODEL_CHECKS[name]
-    m = materialize(spark, models(spark, raw_dir), _CHECK_INPUTS[table])
-    return chk.store_report(spark, table, name, violations(getattr(m, table)),
-                            new_work_dir(spark, name))
+    m = models(spark, raw_dir)
+    rows = {"fact_sales": lambda: m.sales_lines, "dim_customer": lambda: m.dim_customer,
+            "fact_inventory": lambda: latest_per_key(m.stg_inventory, "inventory_id")}[table]()
+    return chk.store_report(spark, table, name, violations(rows), new_work_dir(spark, name))
 
 
 def check_sales_positive(spark, raw_dir): return _check(spark, raw_dir, "check_sales_positive")
@@ -398,6 +399,15 @@ def fact_sales_incremental(spark, raw_dir, store=None):
                                  dims_, m.config.runs, os.path.join(root, "target"))
 
 
+def mart_changes(spark, raw_dir, store=None):
+    """Every mart row that a run of the incremental sales fact added, changed or removed."""
+    m = models(spark, raw_dir)
+    root = store or new_work_dir(spark, "mart_changes")
+    dims_, target = _final_dims(spark, m, root), os.path.join(root, "target")
+    run_sales_incremental(spark, m.raw.orders, m.raw.order_items, m.config.order_cutoff, dims_, m.config.runs, target)
+    return keep_marts(spark, merged_rows(spark, target), m.dim_date, *dims_, m.config.runs, os.path.join(root, "marts"))
+
+
 def fact_sales_changed_orders(spark, raw_dir):
     """For each run of the incremental sales fact, the orders whose lines it loads or refreshes."""
     m = models(spark, raw_dir)
