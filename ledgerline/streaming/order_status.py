@@ -2,8 +2,8 @@
 
 A streaming aggregation keeps, per trimmed order id, the newest image (a
 struct max led by ``_synced_at``, so arrival order does not matter) and the
-number of images; Spark's state store holds it between batches. Updated
-keys are upserted into a versioned Parquet table by ``foreachBatch``.
+number of images; Spark's state store holds it between batches. A batch writes
+only the orders it updated, and readers take the latest row of each.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import clean_text, to_date, trim_ws
-from ledgerline.operators.incremental import merge_upsert
 from ledgerline.sources.raw import SYNC_COL
-from ledgerline.streaming.state import read_before, read_latest, write_version
+from ledgerline.streaming.state import BATCH, read_changes, write_version
 
 STATUS_SCHEMA = ("order_id string, order_status string, order_date date, "
                  "last_synced_at timestamp_ntz, images bigint")
@@ -37,8 +36,8 @@ def run_order_status(spark: SparkSession, orders_stream: DataFrame, target: str,
                      checkpoint: str) -> DataFrame:
     """Process all available order images, upserting the status table; returns it."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        base = read_before(spark, target, batch_id, STATUS_SCHEMA)
-        write_version(merge_upsert(base, batch, "order_id"), target, batch_id)
+        # The aggregation gives whole new rows, so a batch is written as it is.
+        write_version(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), target, batch_id)
 
     q = (order_status_updates(orders_stream).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(upsert)
@@ -46,4 +45,4 @@ def run_order_status(spark: SparkSession, orders_stream: DataFrame, target: str,
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return read_latest(spark, target, STATUS_SCHEMA)
+    return read_changes(spark, target, STATUS_SCHEMA, "order_id")

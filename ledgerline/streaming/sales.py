@@ -60,6 +60,13 @@ def run_sales_stream(spark: SparkSession, orders_stream: DataFrame, items_stream
     order_root, item_root, fact_root = f"{root}/orders", f"{root}/items", f"{root}/fact"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()                     # it is used in every step below
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         new_o = batch.where("kind = 'o'").select("o.*")
         new_i = batch.where("kind = 'i'").select("i.*")
         old_o = read_before(spark, order_root, batch_id, ORDER_STATE)

@@ -95,3 +95,18 @@ def test_replayed_batch_rewrites_the_same_version(spark, tmp_dir):
     apply([("b", 2)], 1)
     apply([("b", 2)], 1)          # replay after a failure before the commit was seen
     assert sorted(tuple(r) for r in read_latest(spark, root, schema).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_a_damaged_commit_table_is_no_fresh_start(spark, tmp_dir):
+    """A file that is no Parquet, put there for this test, must raise instead of hiding all state."""
+    import os
+
+    import pytest
+
+    from ledgerline.streaming.state import read_before, read_latest, write_version
+    write_version(spark.createDataFrame([("a",)], "k string"), tmp_dir, 0)
+    assert read_latest(spark, tmp_dir, "k string").count() == 1 and read_before(spark, f"{tmp_dir}/none", 1, "k string") is None
+    with open(os.path.join(tmp_dir, "commits", "part-damaged.parquet"), "w") as f:
+        f.write("damaged")
+    with pytest.raises(Exception, match="parquet|Parquet"):
+        read_before(spark, tmp_dir, 1, "k string")
