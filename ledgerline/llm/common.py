@@ -60,7 +60,8 @@ def numbered(docs: DataFrame) -> DataFrame:
                            place["row_index"].alias("at"))
     except AnalysisException:
         return numbered(stored(docs, "documents"))
-    files = stored(rows.select("file").distinct().withColumn("number", F.monotonically_increasing_id()), "files")
+    # One task numbers the files, so the numbers are dense and leave room for those of the rows.
+    files = stored(rows.select("file").distinct().coalesce(1).withColumn("number", F.monotonically_increasing_id()), "files")
     return rows.join(files, "file").select("doc", F.shiftleft("number", 34).bitwiseOR(F.col("at")).alias("row"))
 
 

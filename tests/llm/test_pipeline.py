@@ -82,7 +82,16 @@ def test_an_empty_table_gives_an_empty_corpus(spark, tmp_dir):
 
 
 def test_rows_are_kept_by_number(spark):
-    """Also documents that come from no file, and more rows than a bitmap holds."""
+    """Also documents that come from no file, more rows than a bitmap holds, and files listed by many tasks."""
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")
+    try:
+        check_kept_rows(spark)
+    finally:
+        spark.conf.set(coalescing, "true")
+
+
+def check_kept_rows(spark):
     rows = numbered(spark.range(100_000).repartition(3).withColumnRenamed("id", "row"))
     kept = rows.where("doc.row % 7 = 3").select("row")
     assert {r.row for r in keep_rows(rows, kept).collect()} == set(range(3, 100_000, 7))
