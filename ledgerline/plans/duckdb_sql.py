@@ -510,6 +510,44 @@ _cte("refresh_warehouse", "\nUNION ALL ".join(
     for n in _REFRESHED), _REFRESHED)
 
 
+_cte("order_fulfilment", """SELECT o.order_id, o.order_date, o.order_status, p.paid_date, p.refunded_date,
+  s.shipped_date, s.delivered_date, CAST(p.paid_date - o.order_date AS INTEGER) AS days_to_payment,
+  CAST(s.shipped_date - o.order_date AS INTEGER) AS days_to_shipment,
+  CAST(s.delivered_date - o.order_date AS INTEGER) AS days_to_delivery
+FROM (SELECT * FROM stg_orders_all QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _synced_at DESC) = 1) o
+LEFT JOIN (SELECT order_id, min(payment_date) FILTER (WHERE payment_status = 'COMPLETED') AS paid_date,
+    min(payment_date) FILTER (WHERE payment_status = 'REFUNDED') AS refunded_date
+  FROM (SELECT * FROM stg_payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY _synced_at DESC) = 1)
+  GROUP BY order_id) p ON p.order_id = o.order_id
+LEFT JOIN (SELECT order_id, min(shipment_date) AS shipped_date,
+    CASE WHEN count(*) = count(delivery_date) THEN max(delivery_date) END AS delivered_date
+  FROM (SELECT * FROM stg_shipments s WHERE NOT EXISTS (
+    SELECT 1 FROM stg_shipments n WHERE n.shipment_id = s.shipment_id AND n._synced_at > s._synced_at))
+  GROUP BY order_id) s ON s.order_id = o.order_id""", ["stg_orders_all", "stg_payments", "stg_shipments"])
+_cte("customer_retention", """SELECT c.cohort_month, CAST(g.n AS INTEGER) AS months_since, c.cohort_size,
+  count(DISTINCT o.customer_id) AS active_customers, count(DISTINCT o.customer_id) / c.cohort_size AS retention,
+  CAST(coalesce(sum(o.total_amount), 0) AS DECIMAL(22,2)) AS total_amount
+FROM (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY ALL) c
+JOIN range(0, 1000) g(n) ON c.cohort_month + to_months(CAST(g.n AS INTEGER)) <= (SELECT max(month) FROM cohort_orders)
+LEFT JOIN (SELECT * FROM cohort_orders JOIN cohorts USING (customer_id)) o
+  ON o.cohort_month = c.cohort_month AND o.month = c.cohort_month + to_months(CAST(g.n AS INTEGER))
+GROUP BY c.cohort_month, g.n, c.cohort_size""", ["cohorts"])
+_cte("cohort_orders", """SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, total_amount
+FROM (SELECT * FROM stg_orders_all QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _synced_at DESC) = 1)
+WHERE customer_id IS NOT NULL""", ["stg_orders_all"])
+_cte("cohorts", "SELECT customer_id, min(month) AS cohort_month FROM cohort_orders GROUP BY customer_id", ["cohort_orders"])
+_cte("category_margin", """SELECT month, category_name, sales, cost, CAST(sales - cost AS DECIMAL(22,2)) AS margin,
+  CASE WHEN sales <> 0 THEN CAST(sales - cost AS DOUBLE) / CAST(sales AS DOUBLE) END AS margin_rate, uncosted_sales
+FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category_name,
+    CAST(coalesce(sum(line_total) FILTER (WHERE cost IS NOT NULL), 0) AS DECIMAL(22,2)) AS sales,
+    CAST(coalesce(sum(cost), 0) AS DECIMAL(22,2)) AS cost,
+    CAST(coalesce(sum(line_total) FILTER (WHERE cost IS NULL), 0) AS DECIMAL(22,2)) AS uncosted_sales
+  FROM (SELECT f.order_date, f.line_total, p.category_name, f.quantity * p.cost_price AS cost
+    FROM fact_sales f LEFT JOIN dim_product p ON p.product_sk = f.product_sk AND p.valid_from <= f.order_date
+      AND (p.valid_to IS NULL OR f.order_date < p.valid_to))
+  GROUP BY 1, 2)""", ["fact_sales", "dim_product"])
+
+
 def _closure(name: str, seen: list[str]) -> None:
     for d in DEPS.get(name, []):
         _closure(d, seen)
@@ -545,6 +583,6 @@ STATEMENTS: dict[str, str] = {
         "raw_quality_suite", "table_freshness", "source_freshness", "sources_ready",
         "recent_rows_gate", "late_arrivals_report", "reconciliation_report",
         "dim_date", "history_backfill", "shipment_delivery_times", "order_money_mismatches",
-        "related_products", "export_csv_roundtrip", "audit_validation_log", "check_summaries", "refresh_warehouse",
+        "related_products", "order_fulfilment", "customer_retention", "category_margin", "export_csv_roundtrip", "audit_validation_log", "check_summaries", "refresh_warehouse",
     ]
 }

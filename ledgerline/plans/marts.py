@@ -170,3 +170,27 @@ def sales_by_city_at_purchase(sales: DataFrame, dim_customer: DataFrame) -> Data
     return (j.groupBy("city")
              .agg(F.count_distinct("order_id").alias("total_orders"),
                   _sum("line_total").alias("total_sales")))
+
+
+def category_margin(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Gross margin per month and category, each line costed by the product version valid when it was ordered.
+
+    Lines are summed by product and day first, so a hot product meets its
+    versions once a day and not once a line.
+    """
+    daily = sales.groupBy("product_sk", "order_date").agg(
+        _sum("line_total").alias("sales"), F.sum("quantity").alias("quantity"),
+        F.sum(F.when(F.col("quantity").isNull(), F.col("line_total"))).cast(SUM).alias("uncounted"))
+    daily = daily.withColumn("__at", F.col("order_date").cast("timestamp_ntz"))
+    versions = dim_product.select(F.col("product_sk").alias("__sk"), "category_name", "cost_price",
+                                  F.col("valid_from").alias("__from"), F.col("valid_to").alias("__to"))
+    j = point_in_time_join(daily, versions, ("product_sk", "__sk"), F.col("__at"), "__from", "__to")
+    zero, costed = F.lit(0).cast(SUM), F.col("cost_price").isNotNull()
+    uncounted = F.coalesce("uncounted", zero)
+    sums = {"sales": F.when(costed, F.coalesce("sales", zero) - uncounted), "cost": F.col("quantity") * F.col("cost_price"),
+            "uncosted_sales": F.when(costed, uncounted).otherwise(F.col("sales"))}
+    out = j.groupBy(F.trunc("order_date", "month").alias("month"), "category_name").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(SUM).alias(n) for n, c in sums.items()])
+    margin = (F.col("sales") - F.col("cost")).cast(SUM)
+    rate = F.when(F.col("sales") != 0, margin.cast("double") / F.col("sales").cast("double"))
+    return out.select("month", "category_name", "sales", "cost", margin.alias("margin"), rate.alias("margin_rate"), "uncosted_sales")

@@ -23,7 +23,7 @@ from ledgerline.plans import checks as chk
 from ledgerline.plans import dimensions as dims
 from ledgerline.plans import approx, facts, jobs, marts, ml, monitoring, orders
 from ledgerline.plans.incremental import (
-    changed_orders, frozen, merge_changes, merged_rows, run_incremental, run_inventory_incremental,
+    changed_orders, compact, compacted_months, frozen, merge_changes, merged_rows, run_incremental, run_inventory_incremental,
     run_payments_incremental, run_sales_incremental,
 )
 from ledgerline.plans.mart_changes import keep_marts
@@ -279,6 +279,20 @@ def order_money_mismatches(spark, raw_dir):
     return orders.money_mismatches(m.stg_orders_all, m.stg_order_items, m.stg_payments)
 
 
+def order_fulfilment(spark, raw_dir):
+    m = models(spark, raw_dir)
+    return _stored(spark, orders.order_fulfilment(m.stg_orders_all, m.stg_payments, m.stg_shipments), "order_fulfilment")
+
+
+def customer_retention(spark, raw_dir):
+    return orders.customer_retention(models(spark, raw_dir).stg_orders_all)
+
+
+def category_margin(spark, raw_dir):
+    m, sales = _sales_by(spark, raw_dir, "dim_product")
+    return marts.category_margin(sales, m.dim_product)
+
+
 def related_products(spark, raw_dir):
     baskets = _stored(spark, orders.baskets(models(spark, raw_dir).stg_order_items), "baskets")
     return orders.related_products(baskets)
@@ -408,6 +422,14 @@ def mart_changes(spark, raw_dir, store=None):
     return keep_marts(spark, merged_rows(spark, target), m.dim_date, *dims_, m.config.runs, os.path.join(root, "marts"))
 
 
+def compact_sales_fact(spark, raw_dir, store=None):
+    """Fold the runs of the sales fact into one table by order month, and list its months."""
+    root = store or new_work_dir(spark, "compact_sales_fact")
+    fact_sales_incremental(spark, raw_dir, store=root)
+    target = os.path.join(root, "target")
+    return compacted_months(compact(spark, target, "order_item_id", "order_date"), merged_rows(spark, target))
+
+
 def fact_sales_changed_orders(spark, raw_dir):
     """For each run of the incremental sales fact, the orders whose lines it loads or refreshes."""
     m = models(spark, raw_dir)
