@@ -21,7 +21,7 @@ from ledgerline.operators.history import VALID_FROM, VALID_TO, version_as_of
 from ledgerline.operators.latest import latest_per_key
 from ledgerline.plans import checks as chk
 from ledgerline.plans import dimensions as dims
-from ledgerline.plans import approx, facts, jobs, marts, ml, monitoring, orders
+from ledgerline.plans import approx, facts, jobs, marts, ml, monitoring, orders, staging_history
 from ledgerline.plans.incremental import (
     changed_orders, compact, compacted_months, frozen, merge_changes, merged_rows, run_incremental, run_inventory_incremental,
     run_payments_incremental, run_sales_incremental,
@@ -356,6 +356,13 @@ def model_test_suite(spark, raw_dir):
     return _stored(spark, chk.model_test_suite(m), "model_test_suite")
 
 
+def staging_tests_by_run(spark, raw_dir, store=None):
+    """The staging tests after every run: failures, new ones, and those that later rows mended."""
+    m = models(spark, raw_dir)
+    return staging_history.staging_tests_by_run(spark, {v: m.staging_view(v) for v in chk.STAGING_KEYS}, m.config.runs,
+                                                store or new_work_dir(spark, "staging_tests"))
+
+
 def audit_validation_log(spark, raw_dir, run_dates=None):
     """Two audit runs appended to an audit table that starts empty."""
     m = models(spark, raw_dir)
