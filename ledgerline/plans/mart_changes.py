@@ -54,7 +54,11 @@ def line_events(merged: DataFrame, since: dt.datetime | None) -> DataFrame:
 
 def placed_events(events: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                   dim_store: DataFrame) -> DataFrame:
-    """Each event once for every mart that counts its line, with the name of the mart row."""
+    """Each event once for every mart that counts its line, with the name of the mart row.
+
+    Events leave dealt out by order, so that grouping them by order, which comes
+    next, moves none of the rows that they become.
+    """
     days = F.broadcast(dim_date.select(F.col("calendar_date").alias("order_date"), F.trunc("calendar_date", "month").alias("month")))
     customers, products = (current_versions(d).select(f"{n}_sk", f"{n}_id") for d, n in ((dim_customer, "customer"), (dim_product, "product")))
     stores = dim_store.select("store_sk", "store_name", "city")
@@ -70,7 +74,8 @@ def placed_events(events: DataFrame, dim_date: DataFrame, dim_customer: DataFram
         row("mart_customer_lifetime_value", F.col("customer_id").isNotNull(), "customer_id"),
         row("mart_top_products", F.col("product_id").isNotNull(), "product_id"),
         row("mart_store_performance", F.col("has_store"), "store_name", "city")))
-    return found.select("run_at", "order_id", "sign", "quantity", "line_total", F.explode(places).alias("place")).select("*", "place.*").drop("place")
+    found = found.select("run_at", "order_id", "sign", "quantity", "line_total", places.alias("places")).repartition("order_id")
+    return found.withColumn("place", F.explode("places")).select("*", "place.*").drop("place", "places")
 
 
 def total_changes(placed: DataFrame) -> DataFrame:

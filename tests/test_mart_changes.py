@@ -51,3 +51,16 @@ def test_entries_follow_the_rebuilt_marts(spark, tmp_dir, monkeypatch):
         seen = merged.where(F.col(MERGED_AT) <= F.lit(run).cast("timestamp_ntz"))
         again = keep_marts(spark, seen, *dims, [run], f"{tmp_dir}/one-by-one")
     assert sorted(rows_of(again), key=str) == entries
+
+
+def test_rows_of_the_marts_are_grouped_by_order_where_they_arise(spark):
+    """A line becomes a row in each mart; of these only the totals by mart row are moved."""
+    from ledgerline.plans.mart_changes import placed_events, total_changes
+    events = spark.createDataFrame([], "run_at timestamp_ntz, order_id string, sign int, quantity bigint, line_total decimal(12,2), "
+                                       "order_date date, customer_sk string, product_sk string, store_sk string")
+    customers, products = (spark.createDataFrame([], f"{n}_sk string, {n}_id string, valid_to timestamp_ntz") for n in ("customer", "product"))
+    stores = spark.createDataFrame([], "store_sk string, store_name string, city string")
+    placed = placed_events(events, spark.createDataFrame([], "calendar_date date"), customers, products, stores)
+    plan = total_changes(placed)._jdf.queryExecution().sparkPlan().toString()
+    planned = total_changes(placed)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and planned.split("Generate")[0].count("Exchange hashpartitioning") == 1
