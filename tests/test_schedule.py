@@ -48,6 +48,8 @@ def test_runs_continue_after_an_interruption(spark, tmp_dir, monkeypatch):
     sales = [r[2:] for r in sorted(r for r in whole if r[1] == "fact_sales")]
     assert sales == replayed_sales(folder)
     assert spark.read.parquet(f"{tmp_dir}/whole/seeds/status").count() == 1
+    # The current rows are stored once a run; counts and marts read them.
+    assert spark.read.parquet(f"{tmp_dir}/whole/rebuilt/00002/fact_sales").count() == sales[-1][2]
 
     scheduled_refresh(spark, folder, f"{tmp_dir}/parts", RUNS[:1])
     with monkeypatch.context() as m:                # the second run stops after its facts are merged
