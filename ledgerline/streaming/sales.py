@@ -6,10 +6,12 @@ orders all progress. Each micro-batch:
 1. folds the batch's images into the current-order and current-line state
    tables (newest ``_synced_at`` wins, so a late image never overwrites a
    newer one);
-2. recomputes the fact rows of every line touched by the batch, directly or
-   through its order, against the static dimensions;
+2. recomputes the fact rows of every line changed by the batch, directly or
+   through its order, against the static dimensions. The states mark what
+   changed, so lines meet their orders in a single join;
 3. replaces those lines in the fact sink (delete and insert on
-   ``order_item_id``), so a line whose order drops out also leaves the fact.
+   ``order_item_id``), so a line that moves to an unknown order also leaves
+   the fact.
 
 State and sink are versioned by batch id, so a replayed batch rewrites the
 same versions.
@@ -36,6 +38,7 @@ FACT_SCHEMA = ("order_item_id string, order_id string, customer_sk string, store
                "product_sk string, order_date date, quantity bigint, unit_price decimal(12,2), "
                "discount decimal(5,2), line_total decimal(12,2), order_status string, "
                "_synced_at timestamp_ntz")
+CHANGED = "changed"
 
 
 def _tagged(orders: DataFrame, items: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -53,6 +56,22 @@ def _ddl(schema: str) -> str:
     return re.sub(r"(^|, )(\w+) ", r"\1\2: ", schema)
 
 
+def _fold(images: DataFrame, root: str, batch_id: int, schema: str, key: str) -> DataFrame:
+    """Store the current row of each key after a batch; ``changed`` marks the rows that came with the batch."""
+    spark, rows = images.sparkSession, images.withColumn(CHANGED, F.lit(True))
+    old = read_before(spark, root, batch_id, schema)
+    if old is not None:
+        rows = old.withColumn(CHANGED, F.lit(False)).unionByName(rows)
+    write_version(latest_per_key(rows, key), root, batch_id)
+    return spark.read.schema(f"{schema}, {CHANGED} boolean").parquet(version_dir(root, batch_id))
+
+
+def _without_changed(fact: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """Fact rows whose ``key`` has no changed row; a line without an id is replaced like any other."""
+    changed = current.where(CHANGED).select(F.col(key).alias("__changed_key"))
+    return fact.join(changed, F.col(key).eqNullSafe(F.col("__changed_key")), "left_anti")
+
+
 def run_sales_stream(spark: SparkSession, orders_stream: DataFrame, items_stream: DataFrame,
                      dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                      cutoff: dt.date, root: str, checkpoint: str) -> DataFrame:
@@ -67,26 +86,14 @@ def run_sales_stream(spark: SparkSession, orders_stream: DataFrame, items_stream
             batch.unpersist()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new_o = batch.where("kind = 'o'").select("o.*")
-        new_i = batch.where("kind = 'i'").select("i.*")
-        old_o = read_before(spark, order_root, batch_id, ORDER_STATE)
-        old_i = read_before(spark, item_root, batch_id, ITEM_STATE)
-        cur_o = latest_per_key(new_o if old_o is None else old_o.unionByName(new_o), "order_id")
-        cur_i = latest_per_key(new_i if old_i is None else old_i.unionByName(new_i), "order_item_id")
-        write_version(cur_o, order_root, batch_id)
-        write_version(cur_i, item_root, batch_id)
-        cur_o = spark.read.schema(ORDER_STATE).parquet(version_dir(order_root, batch_id))
-        cur_i = spark.read.schema(ITEM_STATE).parquet(version_dir(item_root, batch_id))
-
-        touched_orders = new_o.select("order_id").unionByName(new_i.select("order_id")).distinct()
-        lines = (cur_i.join(touched_orders, "order_id", "left_semi")
-                 .unionByName(cur_i.join(new_i.select("order_item_id"), "order_item_id", "left_semi"))
-                 .distinct())
-        rows = facts.fact_sales(cur_o, lines, dim_customer, dim_product, dim_store)
-        old_f = read_before(spark, fact_root, batch_id, FACT_SCHEMA)
-        touched = lines.select("order_item_id").unionByName(new_i.select("order_item_id"))
-        kept = None if old_f is None else old_f.join(touched, "order_item_id", "left_anti")
-        out = rows.select(*facts.FACT_SALES_COLUMNS)
+        orders = _fold(batch.where("kind = 'o'").select("o.*"), order_root, batch_id, ORDER_STATE, "order_id")
+        items = _fold(batch.where("kind = 'i'").select("i.*"), item_root, batch_id, ITEM_STATE, "order_item_id")
+        touched = F.col(CHANGED) | F.col("__order_changed")
+        lines = facts.order_lines(orders.withColumnRenamed(CHANGED, "__order_changed"), items, touched.alias(CHANGED)).where(CHANGED)
+        out = facts.with_keys(lines, dim_customer, dim_product, dim_store).select(*facts.FACT_SALES_COLUMNS)
+        kept = read_before(spark, fact_root, batch_id, FACT_SCHEMA)
+        if kept is not None:
+            kept = _without_changed(_without_changed(kept, items, "order_item_id"), orders, "order_id")
         write_version(out if kept is None else kept.unionByName(out), fact_root, batch_id)
 
     q = (_tagged(orders_stream, items_stream, cutoff).writeStream

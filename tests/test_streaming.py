@@ -110,3 +110,37 @@ def test_a_damaged_commit_table_is_no_fresh_start(spark, tmp_dir):
         f.write("damaged")
     with pytest.raises(Exception, match="parquet|Parquet"):
         read_before(spark, tmp_dir, 1, "k string")
+
+
+def test_sales_stream_joins_lines_once_and_replaces_them(spark, tmp_dir, monkeypatch):
+    """Made-up images: a refreshed order, a line that moves to an unknown order, and a line without an id."""
+    from ledgerline.streaming import sales
+    plans, write = [], sales.write_version
+
+    def noted(df, root, batch_id):
+        if root.endswith("/fact"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(sales, "write_version", noted)
+    m = RetailModels(spark, data_dir("sf0.001"), RetailConfig())
+    dims = [publish(spark, getattr(m, n), f"{tmp_dir}/{n}") for n in ("dim_customer", "dim_product", "dim_store")]
+
+    def order(k, status, day):
+        return k, "C", "S", "2025-06-01", status, "1.00", dt.datetime(2025, 6, day)
+
+    def line(k, of, quantity, day):
+        return k, of, "P", quantity, "1.00", "0", "1.00", dt.datetime(2025, 6, day)
+
+    rounds = [([order("o1", "NEW", 1), order("o2", "NEW", 5)], [line("a", "o1", "1", 1), line("b", "o1", "1", 1), line(None, "o2", "1", 1),
+                                                                line("c", "o2", "1", 3)]),
+              ([order("o1", "PAID", 2), order("o2", "OLD", 4)], [line("b", "none", "1", 2), line(None, "o2", "2", 2), line("c", "o2", "9", 2)])]
+    for i, (orders, items) in enumerate(rounds):
+        streams = []
+        for table, rows in (("raw_orders", orders), ("raw_order_items", items)):
+            spark.createDataFrame(rows, raw_schema(table)).write.parquet(f"{tmp_dir}/{table}/r{i}")
+            streams.append(spark.readStream.schema(raw_schema(table)).option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/{table}"))
+        out = run_sales_stream(spark, *streams, *dims, m.config.order_cutoff, f"{tmp_dir}/state", f"{tmp_dir}/ckpt")
+    got = sorted((str(r.order_item_id), r.order_id, r.quantity, r.order_status) for r in out.collect())
+    assert got == [("None", "o2", 2, "NEW"), ("a", "o1", 1, "PAID"), ("c", "o2", 1, "NEW")]
+    assert plans[0].count("Relation [order_item_id") == 1           # each line is read, and so shuffled, once
