@@ -406,10 +406,8 @@ def late_arrivals_report(spark, raw_dir):
 
 # ---- incremental facts ---------------------------------------------------------
 
-def _final_dims(spark, m: RetailModels, root: str):
-    return (frozen(spark, m.dim_customer, os.path.join(root, "dim_customer")),
-            frozen(spark, m.dim_product, os.path.join(root, "dim_product")),
-            frozen(spark, m.dim_store, os.path.join(root, "dim_store")))
+def _final_dims(spark, m: RetailModels, root: str, names=("dim_customer", "dim_product", "dim_store")):
+    return tuple(frozen(spark, getattr(m, name), os.path.join(root, name)) for name in names)
 
 
 def fact_sales_incremental(spark, raw_dir, store=None):
@@ -455,7 +453,7 @@ def fact_payments_incremental(spark, raw_dir, store=None):
 def fact_inventory_incremental(spark, raw_dir, store=None):
     m = models(spark, raw_dir)
     root = store or new_work_dir(spark, "fact_inventory_incremental")
-    _, prod, store_keys = _final_dims(spark, m, root)
+    prod, store_keys = _final_dims(spark, m, root, ("dim_product", "dim_store"))
     return run_inventory_incremental(spark, m.stg_inventory, store_keys, prod, m.config.runs,
                                      os.path.join(root, "target"))
 
